@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from xylem.functions.numeric import coalesce_midpoint, header_float
 from xylem.functions.text import blank_to_null, parse_int, strip
+from xylem.operators.ordering import with_row_index
 from xylem.sources.text import with_text
 
 # File names of measurement series: "-rwl-noaa.txt", optionally with a copy
@@ -188,14 +189,21 @@ def build_manifest(docs: DataFrame) -> DataFrame:
     """
     files = docs.where(F.col("filename").rlike(ARCHIVE_FILE_PATTERN))
     t = with_text(files.select("root", "filename", "path", "url", "file_size_bytes", "content"))
-    f = header_fields(F.col("text"))
     _, manifest_units, _ = units_columns(F.col("text"))
+    # Two projections: the 17 label values are read once into columns, and
+    # the numeric parsing below refers to those columns, which keeps each
+    # generated expression small enough for whole-stage code generation.
+    raw = t.select("root", "filename", "path", "url",
+                   F.col("file_size_bytes").cast("bigint").alias("file_size_bytes"),
+                   manifest_units.alias("units"),
+                   *[c.alias(f"h_{k}") for k, c in header_fields(F.col("text")).items()])
+    f = {k[2:]: F.col(k) for k in raw.columns if k.startswith("h_")}
     lat = coalesce_midpoint(header_float(f["northernmost_latitude"]),
                             header_float(f["southernmost_latitude"]))
     lon = coalesce_midpoint(header_float(f["easternmost_longitude"]),
                             header_float(f["westernmost_longitude"]))
-    out = t.select(
-        "root", "filename", "path", "url", F.col("file_size_bytes").cast("bigint"),
+    out = raw.select(
+        "root", "filename", "path", "url", "file_size_bytes",
         F.coalesce(f["site_name"], f["study_name"]).alias("site_name"),
         f["location"].alias("location"),
         F.coalesce(f["collection_name"], collection_from_filename(F.col("filename")))
@@ -207,7 +215,7 @@ def build_manifest(docs: DataFrame) -> DataFrame:
         header_float(F.coalesce(f["elevation"], f["elevation_m"])).alias("elevation_m"),
         parse_int(F.coalesce(f["earliest_year"], f["first_year"])).cast("int").alias("year_start"),
         parse_int(F.coalesce(f["most_recent_year"], f["last_year"])).cast("int").alias("year_end"),
-        manifest_units.alias("units"),
+        "units",
         F.substring(F.md5(F.col("url")), 1, 8).alias("checksum"),
         F.lit("pending").alias("download_status"))
     return out.orderBy("root", "filename", "url")
@@ -264,11 +272,14 @@ def find_missing_files(manifest: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def sort_manifest(manifest: DataFrame) -> DataFrame:
-    """The catalogue in canonical (root, filename, url) order with positions from 1."""
-    order = ["root", "filename", "url"]
-    w = Window.orderBy(*order)
-    ranked = manifest.withColumn("pos", F.row_number().over(w).cast("bigint"))
-    return ranked.select("pos", *manifest.columns)
+    """The catalogue in canonical (root, filename, url) order with positions from 1.
+
+    Positions come from a range-partitioned sort with per-partition offsets,
+    so no single task sees the whole catalogue; repeated rows get
+    consecutive positions.
+    """
+    ranked = with_row_index(manifest, ["root", "filename", "url"], name="pos", start=1)
+    return ranked.select("pos", *manifest.columns).orderBy("pos")
 
 
 def filter_usable_manifest(manifest: DataFrame, statuses=("success",),

@@ -46,24 +46,23 @@ def validate_measurements(meas: DataFrame, clean_path: str | None = None,
     """Every row with a quarantine reason, or NULL when it passes.
 
     Reasons in order: ``duplicate`` (an exact repeat beyond the first),
-    ``year``, ``width``, ``coordinates``.  The first copy of each distinct
-    row is found with a grouped minimum of a row id (a partial aggregate,
-    so a row repeated millions of times is still spread over many tasks)
-    and the join back is many-to-one.  With paths, clean and quarantined
-    rows are written to separate tables.
+    ``year``, ``width``, ``coordinates``.  Exact copies are counted with a
+    grouped count over all columns (combined on the map side, so a row
+    repeated millions of times is still spread over many tasks) and each
+    group is expanded back into its copies, the first of which is judged
+    by the value checks and the rest marked ``duplicate``.  With paths,
+    clean and quarantined rows are written to separate tables.
     """
     cols = meas.columns
-    keyed = meas.withColumn("_rid", F.monotonically_increasing_id())
-    firsts = keyed.groupBy(*cols).agg(F.min("_rid").alias("_first"))
-    firsts = firsts.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)], "_first")
-    cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(cols)]
-    j = keyed.join(firsts, cond).select(*cols, "_rid", "_first")
+    counted = meas.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    j = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))
+                       .alias("_copy"))
     y, w = F.col("year"), F.col("ring_width_mm")
-    reason = (F.when(F.col("_rid") != F.col("_first"), "duplicate")
+    reason = (F.when(F.col("_copy") > 1, "duplicate")
               .when(y.isNull() | ~y.between(MIN_YEAR, MAX_YEAR), "year")
               .when(w.isNull() | (w <= 0) | (w > MAX_WIDTH_MM), "width")
               .when(F.col("lat").isNull() | F.col("lon").isNull(), "coordinates"))
-    out = j.withColumn("reason", reason).drop("_rid", "_first")
+    out = j.withColumn("reason", reason).drop("_copy")
     if clean_path or quarantine_path:
         checkpoint_root(meas.sparkSession)
         out = out.checkpoint(eager=True)
@@ -151,13 +150,31 @@ def top_species_by_rows(meas: DataFrame, k: int = 15) -> DataFrame:
 
 
 def sample_rows(df: DataFrame, n: int = 50000, seed: int = 42,
-                out_path: str | None = None) -> DataFrame:
+                out_path: str | None = None, row_key: list | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn uniformly without replacement.
 
-    Each row gets a seeded uniform key and the ``n`` smallest are kept: a
-    distributed top-n, repeatable for the same seed and input layout.
+    Each row gets a seeded hash of its identity (``row_key`` Columns, by
+    default the whole row) mapped to [0, 1), and the ``n`` smallest keys
+    win.  The key does not depend on partitioning, so the same seed and
+    input give the same rows on any cluster.  To keep the final ordering
+    small, rows are first cut at a key threshold that passes a little more
+    than ``n`` rows (raised until it passes at least ``n``), and only those
+    are sorted.  Pass a per-row identity such as (file name, row index) as
+    ``row_key`` so that repeated rows are drawn independently.
     """
-    s = df.withColumn("_u", F.rand(seed)).orderBy("_u").limit(n).drop("_u")
+    keys = row_key or [F.col(c) for c in df.columns]
+    u = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), *keys), 11) / F.lit(2.0 ** 53)
+    keyed = df.withColumn("_u", u)
+    total = df.count()
+    if total > n:
+        share = min(1.0, 1.1 * n / total + 64.0 / total)
+        while True:
+            cand = keyed.where(F.col("_u") < F.lit(share))
+            if share >= 1.0 or cand.count() >= n:
+                break
+            share = min(1.0, share * 2.0)
+        keyed = cand
+    s = keyed.orderBy("_u", *df.columns).limit(n).drop("_u")
     if out_path:
         s.write.mode("overwrite").option("header", True).csv(out_path)
     return s

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from xylem.operators import climate, growth, profile, spatial
 from xylem.sources.tables import read_table
@@ -42,7 +43,9 @@ def top_species_by_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, d: str, out_path: str | None = None) -> DataFrame:
-    s = profile.sample_rows(_t(spark, d, "ring_widths"), out_path=out_path)
+    rows = _t(spark, d, "ring_widths")
+    identity = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    s = profile.sample_rows(rows, out_path=out_path, row_key=identity)
     return s.select("filename", "year", "tree_id", "ring_width_mm", "site_code")
 
 
