@@ -1,7 +1,57 @@
-"""Reference SQL statements of jobs, gathered from the modules that hold them."""
+"""Reference SQL statements of jobs, gathered from the modules that hold them.
+
+Each statement is DuckDB SQL over the input tables registered as views
+under their own names, in a UTC session, and states what the job of the
+same name returns (rows in any order).  Jobs whose results plain SQL
+cannot state exactly (samples, kernel densities, text parsing, streams)
+have no statement; their tests use hand-built inputs instead.
+"""
 
 from __future__ import annotations
 
+from xylem.plans import archive, climate, cores, measurements, sites
+
 
 def statements() -> dict[str, str]:
-    return {}
+    return {
+        "annual_climate": climate.ANNUAL_CLIMATE_SQL,
+        "derive_daily_climate": climate.DAILY_CLIMATE_SQL,
+        "sample_grid_at_points": climate.GRID_AT_SITES_SQL,
+        "monthly_reduce": climate.MONTHLY_MEAN_TEMPERATURE_SQL,
+        "monthly_degree_days": climate.MONTHLY_DEGREE_DAYS_SQL,
+        "degree_exceedance": climate.HOURLY_EXCEEDANCE_SQL,
+        "add_time_columns": climate.HOURLY_TIME_COLUMNS_SQL,
+        "deaccumulated_precip": climate.DEACCUMULATED_PRECIP_SQL,
+        "monthly_climate": climate.MONTHLY_SITE_CLIMATE_SQL,
+        "join_core_metadata": cores.CORE_ROWS_WITH_METADATA_SQL,
+        "find_gaps": cores.CORE_GAPS_SQL,
+        "series_lengths": cores.CORE_SERIES_LENGTHS_SQL,
+        "outer_year_check": cores.CORE_OUTER_YEAR_SQL,
+        "yearly_growth_stats": cores.YEARLY_GROWTH_SQL,
+        "growth_by_elevation": cores.GROWTH_BY_ELEVATION_SQL,
+        "unique_plots": cores.PLOT_COORDINATES_SQL,
+        "first_core_coordinates": cores.FIRST_CORE_COORDINATES_SQL,
+        "site_profile": sites.SITE_PROFILE_SQL,
+        "species_site_counts": sites.SPECIES_SITE_COUNTS_SQL,
+        "location_counts": sites.LOCATION_COUNTS_SQL,
+        "distinct_locations": sites.DISTINCT_LOCATIONS_SQL,
+        "assign_site_ids": sites.SITE_RANK_IDS_SQL,
+        "flag_quality": measurements.QUALITY_FLAGS_SQL,
+        "site_chronology": measurements.SITE_CHRONOLOGY_SQL,
+        "top_species_by_rows": measurements.TOP_SPECIES_BY_ROWS_SQL,
+        "quality_profile": measurements.QUALITY_PROFILE_SQL,
+        "box_stats": measurements.WIDTH_BOX_STATS_SQL,
+        "validate_measurements": measurements.VALIDATED_MEASUREMENTS_SQL,
+        "site_climate_panel": measurements.SITE_CLIMATE_PANEL_SQL,
+        "growth_climate_correlation": measurements.GROWTH_CLIMATE_CORRELATION_SQL,
+        "growth_gdd_regression": measurements.GROWTH_GDD_REGRESSION_SQL,
+        "reconcile_mirror": archive.MIRROR_STATUS_SQL,
+        "mirror_summary": archive.MIRROR_TOTALS_SQL,
+        "find_missing_files": archive.MISSING_FILES_SQL,
+        "sort_manifest": archive.MANIFEST_ORDER_SQL,
+        "filter_usable_manifest": archive.USABLE_MANIFEST_SQL,
+        "first_files": archive.FIRST_USABLE_FILES_SQL,
+        "derive_site_code": archive.SITE_CODES_SQL,
+        "top_species_by_files": archive.TOP_SPECIES_BY_FILES_SQL,
+        "build_site_lookup": archive.SITE_LOOKUP_SQL,
+    }

@@ -88,7 +88,9 @@ def sort_manifest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def filter_usable_manifest(spark: SparkSession, d: str) -> DataFrame:
-    return catalog.filter_usable_manifest(_t(spark, d, "file_manifest"))
+    """Usable catalogue rows, shown by path, file, coordinates and status."""
+    return catalog.filter_usable_manifest(_t(spark, d, "file_manifest")).select(
+        "path", "filename", "lat", "lon", "download_status")
 
 
 def derive_site_code(spark: SparkSession, d: str) -> DataFrame:
@@ -153,3 +155,112 @@ def merge_site_lookup(spark: SparkSession, d: str) -> DataFrame:
     new = sites.build_site_lookup(_t(spark, d, "file_manifest"))
     merged = sites.merge_site_lookup(_t(spark, d, "tree_sites"), new)
     return merged.select("site_id", "lat", "lon", "location", "year_start", "year_end", "is_new")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, over the tables
+# registered as views under their names.  The test suite compares each job
+# with its statement.
+
+_LATEST_TRANSFER_SQL = """
+latest AS (
+    SELECT filename, arg_max(ok, (finished_at, attempt)) AS ok,
+           arg_max(bytes, (finished_at, attempt)) AS bytes
+    FROM transfer_log GROUP BY filename
+),
+stored AS (SELECT DISTINCT filename FROM ring_docs)"""
+
+MIRROR_STATUS_SQL = f"""
+WITH {_LATEST_TRANSFER_SQL}
+SELECT m.path, m.filename, m.url, s.filename IS NOT NULL AS stored,
+       CASE WHEN s.filename IS NOT NULL THEN 'exists'
+            WHEN l.ok THEN 'success'
+            WHEN NOT l.ok THEN 'failed'
+            ELSE 'pending' END AS download_status,
+       l.bytes
+FROM file_manifest m
+LEFT JOIN stored s ON s.filename = m.filename
+LEFT JOIN latest l ON l.filename = m.filename
+"""
+
+MIRROR_TOTALS_SQL = f"""
+WITH r AS ({MIRROR_STATUS_SQL})
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE download_status = 'success') AS success,
+       count(*) FILTER (WHERE download_status = 'failed') AS failed,
+       count(*) FILTER (WHERE download_status NOT IN ('success', 'failed')) AS skipped,
+       coalesce(sum(bytes) FILTER (WHERE download_status = 'success'), 0) / 1048576.0 AS mib
+FROM r
+"""
+
+MISSING_FILES_SQL = """
+SELECT path, filename, download_status FROM file_manifest m
+WHERE NOT EXISTS (SELECT 1 FROM ring_docs d WHERE d.filename = m.filename)
+"""
+
+MANIFEST_ORDER_SQL = """
+SELECT row_number() OVER (ORDER BY root, filename, url) AS pos, root, filename, url
+FROM file_manifest
+"""
+
+_USABLE_MANIFEST_WHERE = """
+download_status = 'success' AND lat IS NOT NULL AND lon IS NOT NULL
+AND lat BETWEEN 40 AND 85 AND lon BETWEEN -145 AND -50"""
+
+USABLE_MANIFEST_SQL = f"""
+SELECT path, filename, lat, lon, download_status FROM file_manifest
+WHERE {_USABLE_MANIFEST_WHERE}
+"""
+
+FIRST_USABLE_FILES_SQL = f"""
+SELECT path, filename, root FROM file_manifest
+WHERE {_USABLE_MANIFEST_WHERE}
+ORDER BY root, filename, path
+LIMIT 10
+"""
+
+_SITE_CODE_SQL = """
+coalesce(
+    nullif(regexp_replace(collection_id, '^\\s+|\\s+$', '', 'g'), ''),
+    upper(nullif(regexp_extract(filename, '(?i)\\b(can[a-z0-9]+)\\b', 1), '')),
+    upper(split_part(regexp_replace(filename, '\\.[^.]*$', ''), '-', 1)))"""
+
+SITE_CODES_SQL = f"""
+SELECT path, filename, {_SITE_CODE_SQL} AS site_code FROM file_manifest
+"""
+
+TOP_SPECIES_BY_FILES_SQL = """
+WITH counts AS (SELECT species_code, count(*) AS n_files FROM file_manifest
+                WHERE species_code IS NOT NULL AND species_code <> '' GROUP BY species_code)
+SELECT CAST(row_number() OVER (ORDER BY n_files DESC, species_code) AS INTEGER) AS rank,
+       species_code, n_files
+FROM counts ORDER BY n_files DESC, species_code LIMIT 10
+"""
+
+
+def _joined_set_sql(col: str) -> str:
+    return (f"nullif(array_to_string(list_sort(list_distinct(list({col}) FILTER ("
+            f"WHERE regexp_replace({col}, '^\\s+|\\s+$', '', 'g') <> ''))), '; '), '')")
+
+
+SITE_LOOKUP_SQL = f"""
+WITH u AS (
+    SELECT *, {_SITE_CODE_SQL} AS site_code FROM file_manifest WHERE {_USABLE_MANIFEST_WHERE}
+),
+g AS (
+    SELECT round_even(lat, 6) AS lat, round_even(lon, 6) AS lon,
+           avg(CASE WHEN elevation_m BETWEEN -10 AND 6000 THEN elevation_m END) AS elevation_m,
+           arg_min(location, (root, filename, path)) FILTER (WHERE location IS NOT NULL)
+               AS location,
+           min(year_start) AS year_start, max(year_end) AS year_end,
+           {_joined_set_sql('site_code')} AS site_code,
+           {_joined_set_sql('site_name')} AS site_name,
+           {_joined_set_sql('collection_id')} AS collection_id,
+           {_joined_set_sql('species_code')} AS species_code
+    FROM u
+    GROUP BY round_even(lat, 6), round_even(lon, 6)
+)
+SELECT printf('site_%04d', row_number() OVER (ORDER BY lat, lon) - 1) AS site_id,
+       lat, lon, elevation_m, location, year_start, year_end, site_code, site_name,
+       collection_id, species_code
+FROM g
+"""

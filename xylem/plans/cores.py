@@ -68,3 +68,78 @@ def sampling_density(spark: SparkSession, d: str) -> DataFrame:
 
 def sample_cores(spark: SparkSession, d: str) -> DataFrame:
     return series.sample_cores(_t(spark, d, "core_rings"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, over the tables
+# registered as views under their names.  The test suite compares each job
+# with its statement.
+
+CORE_ROWS_WITH_METADATA_SQL = """
+SELECT r.ord, r.CN, r.Year, r.RW, m.OUTER_YEAR, m.STATECD, m.COUNTYCD, m.FIADBPLOT,
+       m.LAT_FUZZED, m.LON_FUZZED, m.ELEV, m.SPCD
+FROM core_rings r LEFT JOIN core_meta m ON r.CN = m.CN
+"""
+
+CORE_GAPS_SQL = """
+WITH ordered AS (
+    SELECT CN, Year - lag(Year) OVER (PARTITION BY CN ORDER BY Year) - 1 AS d, Year
+    FROM core_rings
+)
+SELECT CN,
+       coalesce(list(CAST(d AS INTEGER) ORDER BY Year) FILTER (WHERE d > 0), []) AS gaps,
+       CAST(count(*) FILTER (WHERE d > 0) AS INTEGER) AS n_gaps
+FROM ordered
+GROUP BY CN
+"""
+
+CORE_SERIES_LENGTHS_SQL = """
+SELECT CN, min(Year) AS start, max(Year) AS "end", count(*) AS n_years,
+       CAST(max(Year) - min(Year) + 1 AS INTEGER) AS span
+FROM core_rings
+GROUP BY CN
+"""
+
+CORE_OUTER_YEAR_SQL = f"""
+WITH j AS ({CORE_ROWS_WITH_METADATA_SQL})
+SELECT CN, max(OUTER_YEAR) AS outer, max(Year) AS max_rw,
+       CAST(max(Year) - max(OUTER_YEAR) AS INTEGER) AS diff
+FROM j
+GROUP BY CN
+"""
+
+YEARLY_GROWTH_SQL = """
+SELECT Year, avg(RW) AS mean, stddev_samp(RW) AS sd, count(RW) AS n,
+       avg(RW) - stddev_samp(RW) AS lower, avg(RW) + stddev_samp(RW) AS upper
+FROM core_rings
+WHERE RW IS NOT NULL
+GROUP BY Year
+"""
+
+GROWTH_BY_ELEVATION_SQL = f"""
+WITH j AS ({CORE_ROWS_WITH_METADATA_SQL}),
+per AS (SELECT CN, avg(RW) AS mean_rw, max(ELEV) AS elev, max(SPCD) AS spcd FROM j GROUP BY CN)
+SELECT CN, mean_rw, elev, spcd FROM per
+WHERE mean_rw IS NOT NULL AND elev IS NOT NULL AND spcd IS NOT NULL
+"""
+
+PLOT_COORDINATES_SQL = f"""
+WITH j AS ({CORE_ROWS_WITH_METADATA_SQL}),
+firsts AS (
+    SELECT STATECD, COUNTYCD, FIADBPLOT, arg_min(LAT_FUZZED, ord) AS lat,
+           arg_min(LON_FUZZED, ord) AS lon
+    FROM j
+    WHERE LAT_FUZZED IS NOT NULL AND LON_FUZZED IS NOT NULL
+    GROUP BY STATECD, COUNTYCD, FIADBPLOT
+)
+SELECT STATECD, COUNTYCD, FIADBPLOT, round_even(lat, 5) AS LAT, round_even(lon, 5) AS LON
+FROM firsts
+"""
+
+FIRST_CORE_COORDINATES_SQL = f"""
+WITH j AS ({CORE_ROWS_WITH_METADATA_SQL})
+SELECT CN, arg_min(LAT_FUZZED, ord) AS LAT_FUZZED, arg_min(LON_FUZZED, ord) AS LON_FUZZED,
+       arg_min(ELEV, ord) AS ELEV
+FROM j
+WHERE LAT_FUZZED IS NOT NULL AND LON_FUZZED IS NOT NULL AND ELEV IS NOT NULL
+GROUP BY CN
+"""
