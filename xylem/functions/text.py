@@ -56,13 +56,14 @@ def parse_int(col: Column) -> Column:
     return F.when(s.rlike(INT_TEXT), F.regexp_replace(s, "_", "").try_cast("bigint"))
 
 
-def parse_float(col: Column) -> Column:
+def parse_float(col: Column, stripped: bool = False) -> Column:
     """Number text to ``double`` as Python's ``float()`` reads it.
 
     ``nan`` and ``inf`` words parse (to NaN and infinities); anything else
-    that is not a decimal or scientific number gives NULL.
+    that is not a decimal or scientific number gives NULL.  Pass
+    ``stripped=True`` for text already stripped of surrounding white space.
     """
-    s = strip(col)
+    s = col if stripped else strip(col)
     word = F.lower(F.regexp_replace(s, "^[+-]", ""))
     neg = s.startswith("-")
     special = (F.when(word == "nan", F.lit(float("nan")))

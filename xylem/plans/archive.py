@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xylem.operators import catalog, extract, runs, sites
-from xylem.sources.tables import read_table
+from xylem.sources.tables import read_table, spread_small_input
 from xylem.sources.text import scan_text_corpus as _scan
 
 # The archive roots and the path that ends each root's top listing URL.
@@ -15,6 +15,8 @@ ARCHIVE_ROOTS = {"measurements": "/measurements/northamerica/north/",
 
 
 def _t(spark, d, name):
+    if name == "ring_docs":
+        return spread_small_input(read_table(spark, d, name), "path")
     return read_table(spark, d, name)
 
 

@@ -30,3 +30,19 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
+
+
+def spread_small_input(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` over the cluster when its scan yields fewer
+    partitions than there are task slots.
+
+    Stored files arrive one file per row, and a small table of large rows
+    can come back as a single Parquet split, which would parse every file
+    in one task.  Only such under-split inputs are redistributed (a small
+    exchange by construction); a large table already has at least as many
+    splits as slots and is left as it is, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *cols)
