@@ -79,3 +79,88 @@ def test_build_manifest(spark, folder):
             if ARCHIVE_NAME.match(doc["filename"])]
     got = archive.build_manifest(spark, table_dir(folder))
     assert_same_rows(got.collect(), want, "build_manifest")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_skipped_files_report(spark, folder):
+    from brute_archive import find_header as header_of, usable, classify
+    docs = rows_of(folder, "ring_docs")
+    by_name = {}
+    for d in docs:
+        if d["filename"] not in by_name or d["path"] < by_name[d["filename"]]["path"]:
+            by_name[d["filename"]] = d
+    want = []
+    for m in rows_of(folder, "file_manifest"):
+        lat, lon = m["lat"], m["lon"]
+        if m["download_status"] != "success":
+            reason = "status"
+        elif not (lat is not None and lon is not None and 40 <= lat <= 85
+                  and -145 <= lon <= -50):
+            reason = "coordinates"
+        elif m["filename"] not in by_name:
+            reason = "missing"
+        else:
+            p = parse_doc(by_name[m["filename"]]["content"])
+            if p["kind"] == "none":
+                reason = "no_header"
+            else:
+                valid = sum(1 for _, y, _, c in matrix_rows(p["lines"], p["data_line"],
+                                                             p["trees"])
+                            if classify(y, c, p["factor"])[0] == "valid")
+                reason = None if valid else "no_valid_cells"
+        assert usable(m) == (reason not in ("status", "coordinates"))
+        if reason:
+            want.append((m["path"], m["filename"], reason))
+    got = archive.skipped_files_report(spark, table_dir(folder))
+    assert_same_rows(got.collect(), want, "skipped_files_report")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_run_summary_counts(spark, folder):
+    meas, stats = extraction(rows_of(folder, "file_manifest"), rows_of(folder, "ring_docs"))
+    manifest = rows_of(folder, "file_manifest")
+    from brute_archive import usable
+    attempted = sum(1 for m in manifest if usable(m))
+    parsed = sum(1 for s in stats if s[6])
+    row = archive.run_summary(spark, table_dir(folder)).collect()[0]
+    assert row["attempted"] == attempted
+    assert row["parsed"] == parsed
+    assert row["failed_parse"] == len(stats) - parsed
+    assert row["failed_path"] == attempted - len(stats)
+    assert row["failed"] == attempted - parsed
+    assert row["chunks"] == -(-parsed // 50)
+    assert row["total_measurements"] == len(meas)
+    units = {}
+    for s in stats:
+        if s[6]:
+            units[s[5]] = units.get(s[5], 0) + 1
+    assert dict(row["units_distribution"]) == units
+    if meas:
+        widths = sorted(m[2] for m in meas)
+        assert row["width_min"] == widths[0] and row["width_max"] == widths[-1]
+        n = len(widths)
+        med = (widths[(n - 1) // 2] + widths[n // 2]) / 2
+        assert abs(row["width_median"] - med) < 1e-12
+
+
+def test_run_extraction_writes_every_output(spark, scratch_dir):
+    from xylem.operators.runs import run_extraction
+    from xylem.sources.tables import read_table
+    d = table_dir("sf0.001")
+    out = f"{scratch_dir}/run"
+    manifest, docs = read_table(spark, d, "file_manifest"), read_table(spark, d, "ring_docs")
+    first = run_extraction(manifest, docs, out).collect()
+    meas, _ = extraction(rows_of("sf0.001", "file_manifest"), rows_of("sf0.001", "ring_docs"))
+    assert_same_rows(first, meas, "run_extraction")
+    chunks = spark.read.parquet(f"{out}/chunks")
+    assert chunks.count() == len(meas)
+    assert {r["chunk"] for r in chunks.select("chunk").distinct().collect()} <= {0}
+    combined = spark.read.option("header", True).csv(f"{out}/combined")
+    assert combined.count() == len(meas)
+    summary = spark.read.json(f"{out}/summary")
+    assert summary.collect()[0]["total_measurements"] == len(meas)
+    assert "validation_settings" in summary.columns
+    assert spark.read.option("header", True).csv(f"{out}/sample").count() == min(50000, len(meas))
+    # a second run over the same inputs overwrites with the same outputs
+    run_extraction(manifest, docs, out)
+    assert spark.read.parquet(f"{out}/chunks").count() == len(meas)

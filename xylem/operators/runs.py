@@ -11,7 +11,10 @@ from xylem.operators.extract import (MAX_WIDTH_MM, MAX_YEAR, MIN_WIDTH_MM, MIN_Y
                                      extract_measurements, file_parse_stats, pair_with_docs,
                                      parse_files, usable_manifest)
 from xylem.operators.ordering import with_row_index
+from xylem.operators.profile import sample_rows
 from xylem.operators.sites import build_site_lookup
+from xylem.session import materialize
+from xylem.sources.sinks import write_table
 
 CHUNK_FILES = 50
 COMBINED_ROW_LIMIT = 10_000_000
@@ -82,7 +85,7 @@ def skipped_files_report(manifest: DataFrame, docs: DataFrame) -> DataFrame:
     First that applies: ``status``, ``coordinates``, ``missing``,
     ``no_header``, ``no_valid_cells``.
     """
-    m = manifest.withColumn("_rid", F.monotonically_increasing_id())
+    m = manifest
     pick = docs.groupBy("filename").agg(F.min("path").alias("doc_path"))
     files = parse_files(docs.join(
         m.join(pick, "filename").select(F.col("doc_path").alias("path")).distinct(),
@@ -127,3 +130,29 @@ def write_measurement_chunks(meas_by_file: DataFrame, stats: DataFrame, out_dir:
     out = meas_by_file.join(chunks.dropDuplicates(["path"]), "path")
     out.drop("path").write.mode("overwrite").partitionBy("chunk").parquet(out_dir)
     return chunks
+
+
+def run_extraction(manifest: DataFrame, docs: DataFrame, out_dir: str,
+                   chunk_files: int = CHUNK_FILES, sample_size: int = 50_000, seed: int = 42,
+                   statuses=("success",)) -> DataFrame:
+    """The whole extraction run and its outputs under ``out_dir``.
+
+    Writes ``chunks`` (measurements partitioned by chunk of ``chunk_files``
+    parsed files, numbered from 0), ``combined`` (one CSV table, only when
+    under 10,000,000 rows), ``sites`` (the site lookup), ``summary`` (the
+    run summary as one JSON document) and ``sample`` (a seeded uniform
+    sample).  The measurements are checkpointed once to the shared folder
+    and every output is written by overwriting, so a rerun after a stop
+    gives the same outputs.  Returns the measurements.
+    """
+    meas = materialize(extract_measurements(manifest, docs, statuses, keep_source=True))
+    stats = file_parse_stats(manifest, docs, statuses)
+    write_measurement_chunks(meas.withColumnRenamed("source_path", "path"), stats,
+                             f"{out_dir}/chunks", chunk_files)
+    final = meas.drop("source_path")
+    if final.count() < COMBINED_ROW_LIMIT:
+        write_table(final, f"{out_dir}/combined")
+    write_table(build_site_lookup(manifest, statuses), f"{out_dir}/sites")
+    write_summary(run_summary(manifest, docs, chunk_files, statuses), f"{out_dir}/summary")
+    sample_rows(final, sample_size, seed, out_path=f"{out_dir}/sample")
+    return final
