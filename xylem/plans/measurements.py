@@ -43,7 +43,7 @@ def top_species_by_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, d: str, out_path: str | None = None) -> DataFrame:
-    rows = _t(spark, d, "ring_widths")
+    rows = read_table(spark, d, "ring_widths", spread=False)
     identity = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     s = profile.sample_rows(rows, out_path=out_path, row_key=identity)
     return s.select("filename", "year", "tree_id", "ring_width_mm", "site_code")

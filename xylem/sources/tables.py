@@ -5,9 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``base_dir``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+# Tables of whole stored files, one large row per file: each row costs a
+# full parse, so they are spread when under-split.  Tables of small rows
+# are read as they are; their aggregates are cheap enough per row that an
+# extra exchange would cost more than it saves.
+FACT_TABLES = {"ring_docs"}
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read the Parquet table ``name`` stored under ``base_dir``.
+
+    Fact tables that arrive in fewer splits than there are task slots are
+    spread over the cluster (see ``spread_small_input``); pass
+    ``spread=False`` for the scan itself, for example to read the file
+    row index from ``_metadata``.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    if spread and name in FACT_TABLES:
+        df = spread_small_input(df)
+    return df
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -45,4 +61,4 @@ def spread_small_input(df: DataFrame, *cols: str) -> DataFrame:
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots, *cols)
+    return df.repartition(slots, *cols) if cols else df.repartition(slots)
