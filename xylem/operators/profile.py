@@ -249,7 +249,7 @@ def approx_width_quantiles(meas: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[2].alias("q75"))
 
 
-def approx_distinct_trees(meas: DataFrame, rsd_site: float = 0.01,
+def approx_distinct_trees(meas: DataFrame, rsd_site: float = 0.005,
                           rsd_total: float = 0.004) -> DataFrame:
     """Approximate distinct (site, tree) pairs per site and for the whole table.
 
