@@ -61,9 +61,32 @@ def site_cells(sites: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
             .select("site_id", ix.alias("ix"), iy.alias("iy")))
 
 
-def restrict_to_cells(grid: DataFrame, cells: DataFrame) -> DataFrame:
-    """Grid rows of the given cells only (semi-join on ix, iy)."""
-    return grid.join(cells.select("ix", "iy").distinct(), ["ix", "iy"], "left_semi")
+# Largest number of distinct cells whose list is broadcast to every task
+# (two ints per cell: a few tens of MB at most).  The cells are those of
+# the sites, so their number is bounded by the grid's extent, not by the
+# size of the climate tables; a larger list is semi-joined by shuffle.
+BROADCAST_CELL_LIMIT = 2_000_000
+
+
+def restrict_to_cells(grid: DataFrame, cells: DataFrame,
+                      broadcast_limit: int = BROADCAST_CELL_LIMIT) -> DataFrame:
+    """Grid rows of the given cells only.
+
+    The cells' index ranges become plain range predicates that reach the
+    Parquet scan (row groups outside them are skipped); the exact
+    membership is a semi-join on (ix, iy), broadcast after checking the
+    number of distinct cells.
+    """
+    wanted = cells.select("ix", "iy").where(F.col("ix").isNotNull() & F.col("iy").isNotNull()) \
+        .distinct()
+    b = wanted.agg(F.count(F.lit(1)).alias("n"), F.min("ix").alias("x0"),
+                   F.max("ix").alias("x1"), F.min("iy").alias("y0"),
+                   F.max("iy").alias("y1")).collect()[0]
+    if not b["n"]:
+        return grid.limit(0)
+    g = grid.where(F.col("ix").between(b["x0"], b["x1"]) & F.col("iy").between(b["y0"], b["y1"]))
+    side = F.broadcast(wanted) if b["n"] <= broadcast_limit else wanted
+    return g.join(side, ["ix", "iy"], "left_semi")
 
 
 def time_window(grid: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -87,7 +110,7 @@ def sample_grid_at_points(grid: DataFrame, sites: DataFrame,
                           spec: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Readings of the cell holding each site; masked readings are dropped."""
     cells = site_cells(sites, spec)
-    g = grid.where(F.col("temperature_2m").isNotNull())
+    g = restrict_to_cells(grid.where(F.col("temperature_2m").isNotNull()), cells)
     return (g.join(cells, ["ix", "iy"])
             .select("site_id", "ts", "temperature_2m", "total_precipitation_sum"))
 
