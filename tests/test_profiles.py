@@ -167,3 +167,31 @@ def test_merge_site_lookup_keeps_known_ids(spark):
         assert key_old[(r.lat, r.lon)] == r.site_id
     assert len(merged) == len(old) + len(fresh)
     assert len(fresh) == sum(1 for r in new.itertuples() if (r.lat, r.lon) not in key_old)
+
+
+def test_density_levels_match_sorted_cumulative_mass(spark):
+    d = table_dir("odd")
+    dens = cores.sampling_density(spark, d).toPandas()
+    v = np.sort(dens["density"].to_numpy())[::-1]
+    cum = np.cumsum(v) / v.sum()
+    shares = np.linspace(0.02, 1.0, 50)
+    want = np.take(v, np.searchsorted(cum, 1 - shares), mode="clip")
+    got = cores.density_levels(spark, d).toPandas().sort_values("level")
+    assert list(got["level"]) == list(range(50))
+    assert np.allclose(got["share"], shares)
+    assert np.allclose(got["density"], want, rtol=1e-9, atol=0)
+
+
+def test_monthly_climate_wide_has_one_column_per_base(spark):
+    d = table_dir("sf0.001")
+    wide = climate.monthly_climate_wide(spark, d)
+    base_cols = [c for c in wide.columns if c.startswith("monthly_sum_degree_days_above_")]
+    assert base_cols == [f"monthly_sum_degree_days_above_{b}" for b in range(-20, 36)]
+    long = climate.monthly_climate(spark, d).where("base_temp = 5").select(
+        "site_id", "year", "month", "monthly_sum_degree_days").collect()
+    w = {(r["site_id"], r["year"], r["month"]): r["monthly_sum_degree_days_above_5"]
+         for r in wide.collect()}
+    assert len(w) == len(long)
+    for r in long:
+        assert w[(r["site_id"], r["year"], r["month"])] == pytest.approx(
+            r["monthly_sum_degree_days"])

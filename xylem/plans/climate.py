@@ -37,6 +37,12 @@ def monthly_climate(spark: SparkSession, d: str, out_path: str | None = None) ->
     return long
 
 
+def monthly_climate_wide(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly site climate in its export layout: one degree-day column per base."""
+    long = climate.monthly_climate(_t(spark, d, "hourly_grid"), _t(spark, d, "tree_sites"))
+    return climate.monthly_climate_wide(long)
+
+
 def monthly_reduce(spark: SparkSession, d: str, band: str = "temperature_2m",
                    op: str = "mean") -> DataFrame:
     return climate.monthly_reduce(_t(spark, d, "hourly_grid"), band, op)

@@ -66,6 +66,11 @@ def sampling_density(spark: SparkSession, d: str) -> DataFrame:
     return series.sampling_density(pts)
 
 
+def density_levels(spark: SparkSession, d: str) -> DataFrame:
+    """Contour levels of the plot-location density: 50 shares of mass from 0.02 to 1."""
+    return series.density_levels(sampling_density(spark, d))
+
+
 def sample_cores(spark: SparkSession, d: str) -> DataFrame:
     return series.sample_cores(_t(spark, d, "core_rings"))
 
