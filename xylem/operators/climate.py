@@ -303,3 +303,41 @@ def deaccumulated_precip(grid: DataFrame) -> DataFrame:
     return h.groupBy("ix", "iy", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
         (F.sum("amount") * 1000.0).alias("precip_mm"),
         F.count_if(F.col("amount").isNull()).alias("n_null"))
+
+
+def select_bands(grid: DataFrame, bands: list | None = None, rename: list | None = None,
+                 keys: tuple = ("ix", "iy", "ts")) -> DataFrame:
+    """Keep chosen bands, in order, optionally renamed by position.
+
+    ``bands`` None keeps every non-key column; ``rename`` gives new names
+    for the kept bands in the same order.
+    """
+    kept = bands if bands is not None else [c for c in grid.columns if c not in keys]
+    names = rename if rename is not None else kept
+    if len(names) != len(kept):
+        raise ValueError("rename must name every kept band")
+    return grid.select(*keys, *[F.col(b).alias(n) for b, n in zip(kept, names)])
+
+
+def zonal_stats(grid: DataFrame, membership: DataFrame, bands: list, reducer="mean",
+                zone: str = "zone") -> DataFrame:
+    """Per zone and time step, each band reduced over the zone's cells.
+
+    ``membership`` maps ``zone`` to its cells (``ix``, ``iy``); build it with
+    ``site_cells`` for points or ``point_in_region`` on cell centres for
+    polygons.  ``reducer`` is ``mean``, ``sum``, ``median``, ``max``, ``min``
+    or a ``Column -> Column`` aggregate.  Zones whose cells are all masked at
+    a time step keep a row with NULL values; the result carries the
+    ``hour``, ``day_of_year``, ``datetime`` and epoch ``timestamp`` stamps
+    of the step.  The grid is semi-joined to member cells first.
+    """
+    from xylem.operators.relational import apply_reducer
+    cells = membership.select(zone, "ix", "iy")
+    g = restrict_to_cells(grid.select("ix", "iy", "ts", *bands), cells)
+    j = g.join(cells, ["ix", "iy"])
+    out = j.groupBy(zone, "ts").agg(*[apply_reducer(reducer, F.col(b)).alias(b)
+                                      for b in bands])
+    return out.select(zone, "ts", *bands, F.hour("ts").alias("hour"),
+                      day_of_year0(F.col("ts")).alias("day_of_year"),
+                      F.date_format("ts", DATETIME_FORMAT).alias("datetime"),
+                      epoch_millis(F.col("ts")).alias("timestamp"))

@@ -12,6 +12,7 @@ from xylem.operators.extract import (MAX_WIDTH_MM, MAX_YEAR, MIN_WIDTH_MM, MIN_Y
                                      parse_files, usable_manifest)
 from xylem.operators.ordering import with_row_index
 from xylem.operators.profile import sample_rows
+from xylem.operators.relational import combine
 from xylem.operators.sites import build_site_lookup
 from xylem.session import materialize
 from xylem.sources.sinks import write_table
@@ -79,6 +80,11 @@ def write_summary(summary: DataFrame, path: str) -> None:
         .coalesce(1).write.mode("overwrite").text(path)
 
 
+def read_summary(spark, path: str) -> DataFrame:
+    """Read a run summary written by ``write_summary`` back as one row."""
+    return spark.read.json(path)
+
+
 def skipped_files_report(manifest: DataFrame, docs: DataFrame) -> DataFrame:
     """One reason per catalogued row that contributes no measurements.
 
@@ -107,14 +113,6 @@ def skipped_files_report(manifest: DataFrame, docs: DataFrame) -> DataFrame:
     return j.select("path", "filename", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def combine(*dfs: DataFrame) -> DataFrame:
-    """Bag union aligned by column name; missing columns are NULL, duplicates stay."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
 def write_measurement_chunks(meas_by_file: DataFrame, stats: DataFrame, out_dir: str,
                              chunk_files: int = CHUNK_FILES) -> DataFrame:
     """Write measurements in chunks of ``chunk_files`` parsed files, numbered from 0.

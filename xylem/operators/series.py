@@ -13,22 +13,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from xylem.operators.relational import DuplicateKeyError, check_unique  # re-exported
+
 META_COLUMNS = ["OUTER_YEAR", "STATECD", "COUNTYCD", "FIADBPLOT", "LAT_FUZZED",
                 "LON_FUZZED", "ELEV", "SPCD"]
 
 
-class DuplicateKeyError(ValueError):
-    """The right side of a many-to-one join repeats a key."""
-
-
-def check_unique(df: DataFrame, key: str) -> None:
-    """Raise when ``key`` repeats; only the first offending key reaches the driver."""
-    dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1)
-    rows = dup.collect()
-    if rows:
-        raise DuplicateKeyError(f"{key} {rows[0][key]!r} occurs {rows[0]['n']} times")
-
-
 def join_core_metadata(rings: DataFrame, meta: DataFrame, key: str = "CN") -> DataFrame:
     """Left join of ring rows to metadata, refusing metadata with a repeated key."""
     check_unique(meta, key)
