@@ -110,3 +110,26 @@ def test_attach_site_metadata_and_combine(spark, folder):
     combined = archive.combine_measurement_chunks(spark, d).count()
     assert combined == len(frame(folder, "ring_widths")) + archive.extract_measurements(
         spark, d).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_catalogue_to_sites_equals_lookup_over_parsed_manifest(spark, folder):
+    import duckdb
+    from brute_archive import ARCHIVE_NAME, manifest_row
+    from xylem.operators.catalog import MANIFEST_COLUMNS
+    from xylem.plans.archive import SITE_LOOKUP_SQL
+    docs = pq.read_table(f"{table_dir(folder)}/ring_docs.parquet").to_pylist()
+    rows = [manifest_row(doc)[:-1] + ("success",) for doc in docs
+            if ARCHIVE_NAME.match(doc["filename"])]
+    con = duckdb.connect()
+    frame_ = pd.DataFrame(rows, columns=MANIFEST_COLUMNS)
+    for c in ("lat", "lon", "elevation_m"):
+        frame_[c] = frame_[c].astype("float64")
+    for c in ("year_start", "year_end"):
+        frame_[c] = frame_[c].astype("Int32")
+    con.register("file_manifest", frame_)
+    want = con.sql(f"SELECT site_id, lat, lon, species_code, year_start, year_end "
+                   f"FROM ({SITE_LOOKUP_SQL})").fetchall()
+    got = sites.catalogue_to_sites(spark, table_dir(folder)).select(
+        "site_id", "lat", "lon", "species_code", "year_start", "year_end").collect()
+    assert_same_rows(got, want, "catalogue_to_sites")
