@@ -8,11 +8,10 @@ gather its rows into one task.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from xylem.operators.relational import distinct_counts
 from xylem.session import checkpoint_root
 
 # Analysis bounds.
@@ -180,50 +179,59 @@ def sample_rows(df: DataFrame, n: int = 50000, seed: int = 42,
     return s
 
 
-@F.pandas_udf(StringType())
-def _fixed4(v: pd.Series) -> pd.Series:
-    return v.map(lambda x: None if pd.isna(x) else f"{x:.4f}")
+def fixed4(x) -> str | None:
+    """Text with 4 decimals, rounded from the exact binary value (as printf does)."""
+    return None if x is None else f"{x:.4f}"
 
 
-def format_fixed4(col):
-    """Text with 4 decimals, rounded from the exact binary value (as printf does)."""
-    return _fixed4(col)
+SUMMARY_SCHEMA = ("total_measurements bigint, unique_sites bigint, unique_trees bigint, "
+                  "species_count bigint, year_range string, ring_width_range_mm string, "
+                  "ring_width_mean_mm string, ring_width_median_mm string, "
+                  "top_species map<string,bigint>")
 
 
 def dataset_summary(meas: DataFrame, top: int = 10) -> DataFrame:
-    """One-row summary: counts, ranges, mean and exact median, top species map."""
+    """One-row summary: counts, ranges, mean and exact median, top species map.
+
+    The statistics are one aggregate over the table and a distributed top-k;
+    only their single result row reaches the driver, where the numbers are
+    written as text (4 decimals rounded from the exact binary value, which
+    no JVM format does) and the row is returned as a one-row DataFrame.
+    """
     w = F.col("ring_width_mm")
     s = meas.agg(
         F.count(F.lit(1)).alias("total_measurements"),
-        F.count_distinct("site_code").alias("unique_sites"),
-        F.count_distinct("tree_id").alias("unique_trees"),
-        F.count_distinct("species_code").alias("species_count"),
         F.min("year").alias("y0"), F.max("year").alias("y1"),
         F.min(w).alias("w0"), F.max(w).alias("w1"), F.avg(w).alias("wm"),
-        F.median(w).alias("wmed"))
+        F.median(w).alias("wmed")).collect()[0]
+    distinct = distinct_counts(meas, ["site_code", "tree_id", "species_code"])
     top_rows = top_k_counts(meas, "species_code", top).orderBy("rank").collect()
-    pairs = [F.lit(v) for r in top_rows for v in (r["species_code"], r["n"])]
-    top_map = (F.create_map(*pairs) if pairs
-               else F.create_map().cast("map<string,bigint>"))
-    out = s.select(
-        "total_measurements", "unique_sites", "unique_trees", "species_count",
-        F.concat_ws(" - ", F.col("y0").cast("string"), F.col("y1").cast("string"))
-        .alias("year_range"),
-        F.concat_ws(" - ", format_fixed4(F.col("w0")), format_fixed4(F.col("w1")))
-        .alias("ring_width_range_mm"),
-        format_fixed4(F.col("wm")).alias("ring_width_mean_mm"),
-        format_fixed4(F.col("wmed")).alias("ring_width_median_mm"),
-        top_map.cast("map<string,bigint>").alias("top_species"))
-    return out
+    years = (f"{s['y0']} - {s['y1']}" if s["y0"] is not None and s["y1"] is not None
+             else None)
+    widths = (f"{fixed4(s['w0'])} - {fixed4(s['w1'])}" if s["w0"] is not None else None)
+    row = (s["total_measurements"], distinct["site_code"], distinct["tree_id"],
+           distinct["species_code"], years, widths, fixed4(s["wm"]), fixed4(s["wmed"]),
+           {r["species_code"]: r["n"] for r in top_rows})
+    return meas.sparkSession.createDataFrame([row], SUMMARY_SCHEMA)
+
+
+QUALITY_SCHEMA = ("n_rows bigint, sites bigint, trees bigint, sites_missing bigint, "
+                  "trees_missing bigint, year_min int, year_max int, year_mean double, "
+                  "year_median double, width_min double, width_max double, width_mean double, "
+                  "width_median double, n_year_neg bigint, n_year_future bigint, "
+                  "n_year_pre1000 bigint, n_width_nonpos bigint, n_width_gt10 bigint")
 
 
 def quality_profile(meas: DataFrame) -> DataFrame:
-    """One-row data-quality profile: coverage, ranges, exact medians, implausible counts."""
+    """One-row data-quality profile: coverage, ranges, exact medians, implausible counts.
+
+    Distinct counts run as their own job (see ``distinct_counts``), the
+    other statistics as one aggregate; their one-row results are put
+    together on the driver.
+    """
     y, w = F.col("year"), F.col("ring_width_mm")
-    return meas.agg(
+    s = meas.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("site_code").alias("sites"),
-        F.count_distinct("tree_id").alias("trees"),
         F.count_if(F.col("site_code").isNull()).alias("sites_missing"),
         F.count_if(F.col("tree_id").isNull()).alias("trees_missing"),
         F.min(y).cast("int").alias("year_min"), F.max(y).cast("int").alias("year_max"),
@@ -233,7 +241,11 @@ def quality_profile(meas: DataFrame) -> DataFrame:
         F.count_if(y < 0).alias("n_year_neg"), F.count_if(y > MAX_YEAR).alias("n_year_future"),
         F.count_if(y < MIN_YEAR).alias("n_year_pre1000"),
         F.count_if(w <= 0).alias("n_width_nonpos"),
-        F.count_if(w > MAX_WIDTH_MM).alias("n_width_gt10"))
+        F.count_if(w > MAX_WIDTH_MM).alias("n_width_gt10")).collect()[0].asDict()
+    distinct = distinct_counts(meas, ["site_code", "tree_id"])
+    s["sites"], s["trees"] = distinct["site_code"], distinct["tree_id"]
+    names = [f.split(" ")[0] for f in QUALITY_SCHEMA.split(", ")]
+    return meas.sparkSession.createDataFrame([tuple(s[n] for n in names)], QUALITY_SCHEMA)
 
 
 def approx_width_quantiles(meas: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -105,3 +105,19 @@ def apply_reducer(reducer: str | object, col: Column) -> Column:
     if reducer not in named:
         raise ValueError(f"unsupported reducer {reducer!r}; use one of {sorted(named)}")
     return named[reducer](col)
+
+
+def distinct_counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
+    """Exact number of distinct non-NULL values of each column, in one job.
+
+    The columns are stacked as (column, value) pairs and de-duplicated
+    together (combined on the map side), instead of putting several
+    distinct counts into one aggregate with other statistics: Spark would
+    then keep the other statistics' buffers per distinct value.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).cast("string").alias("v"))
+                                for i, c in enumerate(cols)]))
+    stacked = df.select(pairs.alias("p")).select("p.k", "p.v").where(F.col("v").isNotNull())
+    found = {r["k"]: r["n"] for r in
+             stacked.distinct().groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {c: int(found.get(i, 0)) for i, c in enumerate(cols)}

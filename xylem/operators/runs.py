@@ -12,7 +12,7 @@ from xylem.operators.extract import (MAX_WIDTH_MM, MAX_YEAR, MIN_WIDTH_MM, MIN_Y
                                      parse_files, usable_manifest)
 from xylem.operators.ordering import with_row_index
 from xylem.operators.profile import sample_rows
-from xylem.operators.relational import combine
+from xylem.operators.relational import combine, distinct_counts
 from xylem.operators.sites import build_site_lookup
 from xylem.session import materialize
 from xylem.sources.sinks import write_table
@@ -44,10 +44,11 @@ def run_summary(manifest: DataFrame, docs: DataFrame, chunk_files: int = CHUNK_F
     n_sites = build_site_lookup(manifest, statuses).count()
     m = extract_measurements(manifest, docs, statuses)
     w = F.col("ring_width_mm")
+    distinct = distinct_counts(m, ["site_code", "tree_id", "species_code"])
     agg = m.agg(F.count(F.lit(1)).alias("total_measurements"),
-                F.count_distinct("site_code").alias("unique_sites"),
-                F.count_distinct("tree_id").alias("unique_trees"),
-                F.count_distinct("species_code").alias("species_count"),
+                F.lit(distinct["site_code"]).cast("bigint").alias("unique_sites"),
+                F.lit(distinct["tree_id"]).cast("bigint").alias("unique_trees"),
+                F.lit(distinct["species_code"]).cast("bigint").alias("species_count"),
                 F.min("year").cast("int").alias("year_min"),
                 F.max("year").cast("int").alias("year_max"),
                 F.min(w).alias("width_min"), F.max(w).alias("width_max"),
