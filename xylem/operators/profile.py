@@ -261,18 +261,24 @@ def approx_width_quantiles(meas: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[2].alias("q75"))
 
 
-def approx_distinct_trees(meas: DataFrame, rsd_site: float = 0.005,
-                          rsd_total: float = 0.004) -> DataFrame:
+def approx_distinct_trees(meas: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Approximate distinct (site, tree) pairs per site and for the whole table.
 
-    HyperLogLog++ sketches: fixed memory per group whatever the row count.
+    One HyperLogLog sketch per site (``2^lg_config_k`` buckets: relative
+    standard error about 1.04 / 2^(k/2), 0.4% at the default), built in one
+    scan with partial sketches merged across tasks; the whole-table figure
+    is the union of the site sketches (Spark reuses the shuffle of partial
+    sketches for both outputs, so the table is read once).  Sketches are
+    single binary buffers, which keeps the aggregate in generated code.
     The whole-table row carries a NULL site code.
     """
     m = meas.where(F.col("site_code").isNotNull() & F.col("tree_id").isNotNull())
     pair = F.xxhash64("site_code", "tree_id")
-    per_site = m.groupBy("site_code").agg(F.approx_count_distinct(pair, rsd_site).alias("trees"))
-    total = m.agg(F.approx_count_distinct(pair, rsd_total).alias("trees")).select(
-        F.lit(None).cast("string").alias("site_code"), "trees")
+    sketches = m.groupBy("site_code").agg(F.hll_sketch_agg(pair, lg_config_k).alias("sk"))
+    per_site = sketches.select("site_code", F.hll_sketch_estimate("sk").alias("trees"))
+    total = sketches.agg(F.hll_union_agg("sk").alias("sk")).select(
+        F.lit(None).cast("string").alias("site_code"),
+        F.hll_sketch_estimate("sk").alias("trees"))
     return per_site.unionByName(total)
 
 
