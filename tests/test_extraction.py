@@ -130,6 +130,7 @@ def test_run_summary_counts(spark, folder):
     assert row["failed"] == attempted - parsed
     assert row["chunks"] == -(-parsed // 50)
     assert row["total_measurements"] == len(meas)
+    assert row["unique_coordinates"] == archive.build_site_lookup(spark, table_dir(folder)).count()
     units = {}
     for s in stats:
         if s[6]:

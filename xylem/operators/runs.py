@@ -41,7 +41,10 @@ def run_summary(manifest: DataFrame, docs: DataFrame, chunk_files: int = CHUNK_F
                    F.count_if(~F.col("parsed")).alias("failed_parse")).collect()[0]
     units = stats.where(F.col("parsed")).groupBy("units").agg(
         F.count(F.lit(1)).alias("n")).collect()
-    n_sites = build_site_lookup(manifest, statuses).count()
+    # sites of the lookup are the distinct rounded coordinate pairs; counting
+    # them needs no ids
+    n_sites = usable_manifest(manifest, statuses).select(
+        F.bround("lat", 6), F.bround("lon", 6)).distinct().count()
     m = extract_measurements(manifest, docs, statuses)
     w = F.col("ring_width_mm")
     distinct = distinct_counts(m, ["site_code", "tree_id", "species_code"])
