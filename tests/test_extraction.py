@@ -165,3 +165,13 @@ def test_run_extraction_writes_every_output(spark, scratch_dir):
     # a second run over the same inputs overwrites with the same outputs
     run_extraction(manifest, docs, out)
     assert spark.read.parquet(f"{out}/chunks").count() == len(meas)
+
+
+def test_lookup_and_summary_exports(spark, scratch_dir):
+    d = table_dir("sf0.001")
+    lookup = archive.build_site_lookup(spark, d, out_path=f"{scratch_dir}/sites")
+    back = spark.read.option("header", True).csv(f"{scratch_dir}/sites")
+    assert back.count() == lookup.count() and back.columns == lookup.columns
+    archive.run_summary(spark, d, out_path=f"{scratch_dir}/summary")
+    doc = spark.read.json(f"{scratch_dir}/summary").collect()
+    assert len(doc) == 1 and doc[0]["validation_settings"]["min_year"] == 800

@@ -195,3 +195,19 @@ def test_monthly_climate_wide_has_one_column_per_base(spark):
     for r in long:
         assert w[(r["site_id"], r["year"], r["month"])] == pytest.approx(
             r["monthly_sum_degree_days"])
+
+
+def test_merge_site_lookup_writes_versions(spark, scratch_dir):
+    from xylem.sources.sinks import latest_version, read_table_version
+    d = table_dir("sf0.01")
+    table = f"{scratch_dir}/sites"
+    first = archive.merge_site_lookup(spark, d, table_path=table).toPandas()
+    assert latest_version(spark, table) == 0
+    stored = read_table_version(spark, table).toPandas()
+    assert sorted(stored["site_id"]) == sorted(first["site_id"])
+    # merging the same catalogue again changes no id and adds no site
+    second = archive.merge_site_lookup(spark, d, table_path=table).toPandas()
+    assert latest_version(spark, table) == 1
+    assert not second["is_new"].any()
+    assert sorted(second["site_id"]) == sorted(first["site_id"])
+    assert read_table_version(spark, table, 0).count() == len(first)

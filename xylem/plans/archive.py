@@ -122,8 +122,13 @@ def file_parse_stats(spark: SparkSession, d: str) -> DataFrame:
     return extract.file_parse_stats(_t(spark, d, "file_manifest"), _t(spark, d, "ring_docs"))
 
 
-def run_summary(spark: SparkSession, d: str) -> DataFrame:
-    return runs.run_summary(_t(spark, d, "file_manifest"), _t(spark, d, "ring_docs"))
+def run_summary(spark: SparkSession, d: str, out_path: str | None = None) -> DataFrame:
+    """One-row account of extracting the folder's catalogue; with ``out_path``,
+    also written as one JSON document with the validation thresholds."""
+    out = runs.run_summary(_t(spark, d, "file_manifest"), _t(spark, d, "ring_docs"))
+    if out_path:
+        runs.write_summary(out, out_path)
+    return out
 
 
 def skipped_files_report(spark: SparkSession, d: str) -> DataFrame:
@@ -147,13 +152,32 @@ def combine_measurement_chunks(spark: SparkSession, d: str) -> DataFrame:
     return out.select("filename", "year", "tree_id", "ring_width_mm", "site_code")
 
 
-def build_site_lookup(spark: SparkSession, d: str) -> DataFrame:
-    return sites.build_site_lookup(_t(spark, d, "file_manifest"))
+def build_site_lookup(spark: SparkSession, d: str, out_path: str | None = None) -> DataFrame:
+    """The site lookup of the usable catalogue; with ``out_path``, also written as CSV."""
+    out = sites.build_site_lookup(_t(spark, d, "file_manifest"))
+    if out_path:
+        from xylem.sources.sinks import write_table
+        write_table(out, out_path)
+    return out
+
 
+def merge_site_lookup(spark: SparkSession, d: str, table_path: str | None = None) -> DataFrame:
+    """Upsert the catalogue's sites into the site table.
 
-def merge_site_lookup(spark: SparkSession, d: str) -> DataFrame:
+    With ``table_path`` (a versioned table, see ``write_table_version``) the
+    existing sites are its latest version and the merged table is written
+    as its next version; otherwise the folder's ``tree_sites`` table is the
+    existing one and nothing is written.
+    """
+    from xylem.sources.sinks import latest_version, read_table_version, write_table_version
     new = sites.build_site_lookup(_t(spark, d, "file_manifest"))
-    merged = sites.merge_site_lookup(_t(spark, d, "tree_sites"), new)
+    if table_path and latest_version(spark, table_path) is not None:
+        existing = read_table_version(spark, table_path)
+    else:
+        existing = _t(spark, d, "tree_sites")
+    merged = sites.merge_site_lookup(existing, new)
+    if table_path:
+        write_table_version(merged.drop("is_new"), table_path)
     return merged.select("site_id", "lat", "lon", "location", "year_start", "year_end", "is_new")
 
 

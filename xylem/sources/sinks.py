@@ -27,3 +27,41 @@ def write_manifest(manifest: DataFrame, path: str) -> None:
 def write_table(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a headered CSV export of ``df``."""
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def latest_version(spark, path: str) -> int | None:
+    """The highest committed ``version=N`` folder under ``path``, or None."""
+    try:
+        found = spark.read.parquet(path).select(F.max("version").alias("v")).collect()
+    except Exception as exc:  # no table written there yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    v = found[0]["v"]
+    return None if v is None else int(v)
+
+
+def write_table_version(df: DataFrame, path: str) -> int:
+    """Replace a table by writing its next version; returns the version number.
+
+    The new rows go to ``path/version=N+1`` in one Parquet write, which
+    becomes visible only when the write job commits, so a reader sees
+    either the previous version or the new one, never a mix or a half
+    written table, and the previous version stays until a reader moves on.
+    ``df`` may be derived from the current version: it is materialised to
+    the checkpoint folder first, so the write never reads what it replaces.
+    """
+    from xylem.session import materialize
+    spark = df.sparkSession
+    current = latest_version(spark, path)
+    nxt = 0 if current is None else current + 1
+    materialize(df).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={nxt}")
+    return nxt
+
+
+def read_table_version(spark, path: str, version: int | None = None) -> DataFrame:
+    """A version of a versioned table (the latest committed one by default)."""
+    v = latest_version(spark, path) if version is None else version
+    if v is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/version={v}")
