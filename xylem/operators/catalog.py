@@ -276,10 +276,12 @@ def sort_manifest(manifest: DataFrame) -> DataFrame:
 
     Positions come from a range-partitioned sort with per-partition offsets,
     so no single task sees the whole catalogue; repeated rows get
-    consecutive positions.
+    consecutive positions.  The numbered rows stay in their range
+    partitions, sorted within each, so they are read back in position
+    order without a second sort.
     """
     ranked = with_row_index(manifest, ["root", "filename", "url"], name="pos", start=1)
-    return ranked.select("pos", *manifest.columns).orderBy("pos")
+    return ranked.select("pos", *manifest.columns)
 
 
 def filter_usable_manifest(manifest: DataFrame, statuses=("success",),
