@@ -175,3 +175,53 @@ def test_lookup_and_summary_exports(spark, scratch_dir):
     archive.run_summary(spark, d, out_path=f"{scratch_dir}/summary")
     doc = spark.read.json(f"{scratch_dir}/summary").collect()
     assert len(doc) == 1 and doc[0]["validation_settings"]["min_year"] == 800
+
+
+def _one_file(spark, text):
+    # a made-up archive file and its catalogue row
+    docs = spark.createDataFrame(
+        [("/m/made-up-rwl-noaa.txt", "measurements", "made-up-rwl-noaa.txt", "http://h/x",
+          len(text), bytearray(text.encode()))],
+        "path string, root string, filename string, url string, file_size_bytes bigint, "
+        "content binary")
+    manifest = spark.createDataFrame(
+        [("/m/made-up-rwl-noaa.txt", "made-up-rwl-noaa.txt", "success", 50.0, -120.0, None,
+          None, None, None, None, None)],
+        "path string, filename string, download_status string, lat double, lon double, "
+        "collection_id string, site_name string, location string, species_code string, "
+        "species_name string, elevation_m double")
+    return manifest, docs
+
+
+def test_extraction_options(spark):
+    from xylem.operators.extract import extract_measurements
+    # a dropped (comma-bearing) name, and a tab-separated -9999 end marker
+    text = ("# Site_Name:\n# Location: Made-up Valley\n"
+            "age_CE\tA\tB,x\tC\n1900\t100\t200\t300\n1901\t110\t210\t310\n"
+            "-9999\t-9999\t-9999\t-9999\n")
+    manifest, docs = _one_file(spark, text)
+    default = {(r["tree_id"], r["year"]): r["ring_width_mm"]
+               for r in extract_measurements(manifest, docs).collect()}
+    # renumbered: C takes B's cells; units not detected from a tab-separated marker
+    assert default[("C", 1900)] == pytest.approx(2.0)
+    kept = {(r["tree_id"], r["year"]): (r["ring_width_mm"], r["units"])
+            for r in extract_measurements(manifest, docs, markers="cells",
+                                          positions="kept").collect()}
+    assert kept[("C", 1900)] == (pytest.approx(0.3), "0.001 mm")
+    assert kept[("A", 1901)] == (pytest.approx(0.11), "0.001 mm")
+    assert ("B,x", 1900) not in kept
+    forced = extract_measurements(manifest, docs, factor=0.005).collect()
+    assert {r["units"] for r in forced} == {"0.005 mm"}
+
+
+def test_same_line_header_values(spark):
+    from xylem.operators.catalog import header_fields
+    from pyspark.sql import functions as F
+    text = "# Site_Name:\n# Location: Made-up Valley\n"
+    df = spark.createDataFrame([(text,)], "text string")
+    spanning = header_fields(F.col("text"))
+    same = header_fields(F.col("text"), same_line=True)
+    row = df.select(spanning["site_name"].alias("a"), same["site_name"].alias("b"),
+                    same["location"].alias("c")).collect()[0]
+    assert row["a"] == "# Location: Made-up Valley"
+    assert row["b"] is None and row["c"] == "Made-up Valley"

@@ -130,16 +130,19 @@ def walk_listing(pages: DataFrame, roots: DataFrame, max_depth: int = 5) -> Data
                     "name", F.col("depth").cast("int")))
 
 
-def header_fields(text, labels=HEADER_LABELS):
+def header_fields(text, labels=HEADER_LABELS, same_line: bool = False):
     """Column expressions reading the first ``# Label: value`` line of each label.
 
     Case-insensitive, one match per label, value trimmed, NULL when absent.
     As in the archive tool, the white space after the colon may run over a
-    line break, so an empty field takes the next line as its value.
+    line break, so an empty field takes the next line as its value; with
+    ``same_line`` the value must be on the label's own line, and an empty
+    field stays empty (NULL).
     """
+    gap = r"[^\S\n]*" if same_line else r"\s*"
     out = {}
     for label in labels:
-        pattern = rf"(?imdU)^\s*#\s*{label}\s*:\s*(.+?)\s*$"
+        pattern = rf"(?imdU)^\s*#\s*{label}{gap}:{gap}(.+?)\s*$"
         out[label.lower()] = blank_to_null(F.regexp_extract(text, pattern, 1))
     return out
 
@@ -151,19 +154,31 @@ def extract_header_fields(docs: DataFrame) -> DataFrame:
     return t.select("path", *[c.alias(k) for k, c in fields.items()])
 
 
-def units_columns(text):
+def units_columns(text, markers: str = "text", factor: float | None = None):
     """(units, manifest_units, factor) from end-of-series markers in the text.
 
-    ``-9999`` only counts right after a word character (so a tab-separated
-    marker does not); ``999`` counts as a whole word, which ``-999`` and
-    ``0.999`` also are.  Declared unit lines are not read.
+    ``markers="text"`` reads them as the archive tool does: ``-9999`` only
+    counts right after a word character (so a tab-separated marker does
+    not); ``999`` counts as a whole word, which ``-999`` and ``0.999`` also
+    are.  ``markers="cells"`` counts only markers that fill a whole
+    tab-separated cell.  Declared unit lines are not read.  A given
+    ``factor`` (mm per stored unit) overrides the detection.
     """
-    thou = text.rlike(r"(?U)\w-9999\b")
-    hund = text.rlike(r"(?U)\b999\b")
+    if factor is not None:
+        label = F.lit(f"{factor:g} mm")
+        return label, label, F.lit(float(factor))
+    if markers == "cells":
+        thou = text.rlike(r"(?m)(?:^|\t)[ ]*-9999[ \r]*(?:\t|$)")
+        hund = text.rlike(r"(?m)(?:^|\t)[ ]*999[ \r]*(?:\t|$)")
+    elif markers == "text":
+        thou = text.rlike(r"(?U)\w-9999\b")
+        hund = text.rlike(r"(?U)\b999\b")
+    else:
+        raise ValueError(f"markers must be 'text' or 'cells', not {markers!r}")
     units = (F.when(thou, "0.001 mm").when(hund, "0.01 mm").otherwise("0.01 mm (assumed)"))
     manifest_units = (F.when(thou, "0.001 mm").when(hund, "0.01 mm").otherwise("unknown"))
-    factor = F.when(thou, 0.001).otherwise(0.01)
-    return units, manifest_units, factor
+    factor_col = F.when(thou, 0.001).otherwise(0.01)
+    return units, manifest_units, factor_col
 
 
 def detect_units(docs: DataFrame) -> DataFrame:
