@@ -88,3 +88,24 @@ def test_repartitioning_changes_nothing(spark, parts):
         for c in ("gdd_sum_c", "pr_sum_mm", "t2m_mean_c"):
             assert (x[c] is None and y[c] is None) or abs(x[c] - y[c]) <= 1e-9 * max(1, abs(x[c]))
     assert len(a) == len(b)
+
+
+def test_daily_sum_degree_days_match_pandas(spark):
+    import pandas as pd
+    import pyarrow.parquet as pq
+    grid = read_table(spark, table_dir("odd"), "hourly_grid")
+    got = climate.monthly_degree_days(grid, bases=[0, 5], mode="daily_sum").toPandas()
+    h = pq.read_table(f"{table_dir('odd')}/hourly_grid.parquet").to_pandas()
+    h = h[h["temperature_2m"].notna()]
+    rows = []
+    for base in (0, 5):
+        e = (h["temperature_2m"] - 273.15 - base).clip(lower=0)
+        d = h.assign(e=e, day=h["ts"].dt.date, year=h["ts"].dt.year, month=h["ts"].dt.month)
+        daily = d.groupby(["ix", "iy", "year", "month", "day"])["e"].mean().reset_index()
+        m = daily.groupby(["ix", "iy", "year", "month"])["e"].sum().reset_index()
+        rows.append(m.assign(base_temp=base))
+    want = pd.concat(rows).set_index(["ix", "iy", "year", "month", "base_temp"])["e"]
+    g = got.set_index(["ix", "iy", "year", "month", "base_temp"])["degree_days"]
+    assert len(g) == len(want)
+    assert ((g.sort_index() - want.sort_index()).abs() <= 1e-9 * want.sort_index().abs().clip(
+        lower=1)).all()

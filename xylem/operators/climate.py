@@ -192,12 +192,30 @@ def _long_by_base(df: DataFrame, keys: list, bases, value: str) -> DataFrame:
     return df.select(*keys, stack.alias("_b")).select(*keys, "_b.base_temp", f"_b.{value}")
 
 
-def monthly_degree_days(grid: DataFrame, bases=DEFAULT_BASES) -> DataFrame:
-    """Mean hourly exceedance per cell, month and base (a mean, though often called a sum)."""
+def monthly_degree_days(grid: DataFrame, bases=DEFAULT_BASES,
+                        mode: str = "mean_hourly") -> DataFrame:
+    """Degree days per cell, month and base.
+
+    ``mode="mean_hourly"`` is the original indicator: the mean hourly
+    exceedance over the month (a mean, though it is called a sum).
+    ``mode="daily_sum"`` gives degree days proper: each day's mean
+    exceedance over its readings, summed over the days of the month that
+    have readings.  Both are partial aggregates per cell (the daily one in
+    two steps, day then month), so no cell's series meets in one task.
+    """
     g = grid.where(F.col("temperature_2m").isNotNull())
     t = celsius(F.col("temperature_2m"))
-    per = g.groupBy("ix", "iy", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
-        *[F.avg(exceedance(t, b)).alias(_dd_name(b)) for b in bases])
+    month_keys = ["ix", "iy", F.year("ts").alias("year"), F.month("ts").alias("month")]
+    if mode == "mean_hourly":
+        per = g.groupBy(*month_keys).agg(
+            *[F.avg(exceedance(t, b)).alias(_dd_name(b)) for b in bases])
+    elif mode == "daily_sum":
+        daily = g.groupBy(*month_keys, F.to_date("ts").alias("day")).agg(
+            *[F.avg(exceedance(t, b)).alias(_dd_name(b)) for b in bases])
+        per = daily.groupBy("ix", "iy", "year", "month").agg(
+            *[F.sum(_dd_name(b)).alias(_dd_name(b)) for b in bases])
+    else:
+        raise ValueError(f"mode must be 'mean_hourly' or 'daily_sum', not {mode!r}")
     return _long_by_base(per, ["ix", "iy", "year", "month"], bases, "degree_days")
 
 
