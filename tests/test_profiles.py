@@ -211,3 +211,24 @@ def test_merge_site_lookup_writes_versions(spark, scratch_dir):
     assert not second["is_new"].any()
     assert sorted(second["site_id"]) == sorted(first["site_id"])
     assert read_table_version(spark, table, 0).count() == len(first)
+
+
+def test_summary_and_reduce_options(spark):
+    from pyspark.sql import functions as F
+    from xylem.operators import climate as C
+    from xylem.operators import profile as P
+    from xylem.sources.tables import read_table
+    m = frame("odd", "ring_widths")
+    meas = read_table(spark, table_dir("odd"), "ring_widths")
+    row = P.dataset_summary(meas, trees_by_site=True).collect()[0]
+    pairs = m[m["tree_id"].notna()][["site_code", "tree_id"]].drop_duplicates()
+    assert row["unique_trees"] == len(pairs)
+    grid = read_table(spark, table_dir("odd"), "hourly_grid")
+    once = {tuple(r[:3]): r[3] for r in C.monthly_reduce(grid, "temperature_2m", "sum").collect()}
+    each = {tuple(r[:3]): r[3] for r in
+            C.monthly_reduce(grid, "temperature_2m", "sum", convert_first=True).collect()}
+    n = {tuple(r[:3]): r[3] for r in grid.groupBy(
+        "ix", "iy", F.date_trunc("month", "ts")).agg(F.count("temperature_2m")).collect()}
+    for k, v in once.items():
+        if v is not None:
+            assert each[k] == pytest.approx(v + 273.15 - 273.15 * n[k], rel=1e-9, abs=1e-6)

@@ -157,17 +157,24 @@ def add_time_columns(grid: DataFrame, name: str = "datetime",
 _REDUCERS = {"max": F.max, "min": F.min, "mean": F.avg, "sum": F.sum}
 
 
-def monthly_reduce(grid: DataFrame, band: str, op: str) -> DataFrame:
+def monthly_reduce(grid: DataFrame, band: str, op: str,
+                   convert_first: bool = False) -> DataFrame:
     """One band reduced per cell and month by ``max``, ``min``, ``mean`` or ``sum``.
 
     For a temperature band 273.15 is subtracted once after reducing (also
-    after a sum), as the original indicator job does.
+    after a sum), as the original indicator job does; with
+    ``convert_first`` each reading is converted to Celsius before reducing,
+    which gives a true Celsius sum.
     """
     if op not in _REDUCERS:
         raise ValueError(f"unsupported reduction {op!r}; use one of {sorted(_REDUCERS)}")
-    value = _REDUCERS[op](F.col(band))
-    if "temperature" in band:
-        value = value - F.lit(KELVIN)
+    is_temperature = "temperature" in band
+    if is_temperature and convert_first:
+        value = _REDUCERS[op](celsius(F.col(band)))
+    else:
+        value = _REDUCERS[op](F.col(band))
+        if is_temperature:
+            value = value - F.lit(KELVIN)
     return (grid.groupBy("ix", "iy", month_start(F.col("ts")).alias("month_start"))
             .agg(value.alias("value")))
 

@@ -190,9 +190,13 @@ SUMMARY_SCHEMA = ("total_measurements bigint, unique_sites bigint, unique_trees
                   "top_species map<string,bigint>")
 
 
-def dataset_summary(meas: DataFrame, top: int = 10) -> DataFrame:
+def dataset_summary(meas: DataFrame, top: int = 10, trees_by_site: bool = False) -> DataFrame:
     """One-row summary: counts, ranges, mean and exact median, top species map.
 
+    Trees are counted by ``tree_id`` alone, as the original summary does, so
+    equal names at different sites merge; ``trees_by_site`` counts distinct
+    (site code, tree id) pairs instead.
+
     The statistics are one aggregate over the table and a distributed top-k;
     only their single result row reaches the driver, where the numbers are
     written as text (4 decimals rounded from the exact binary value, which
@@ -204,7 +208,12 @@ def dataset_summary(meas: DataFrame, top: int = 10) -> DataFrame:
         F.min("year").alias("y0"), F.max("year").alias("y1"),
         F.min(w).alias("w0"), F.max(w).alias("w1"), F.avg(w).alias("wm"),
         F.median(w).alias("wmed")).collect()[0]
-    distinct = distinct_counts(meas, ["site_code", "tree_id", "species_code"])
+    tree_key = (F.when(F.col("tree_id").isNotNull(),
+                       F.to_json(F.struct("site_code", "tree_id"))) if trees_by_site
+                else F.col("tree_id"))
+    distinct = distinct_counts(meas.withColumn("_tree", tree_key),
+                               ["site_code", "_tree", "species_code"])
+    distinct["tree_id"] = distinct["_tree"]
     top_rows = top_k_counts(meas, "species_code", top).orderBy("rank").collect()
     years = (f"{s['y0']} - {s['y1']}" if s["y0"] is not None and s["y1"] is not None
              else None)
