@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from xylem.functions.numeric import coalesce_midpoint, header_float
 from xylem.functions.text import blank_to_null, parse_int, strip
 from xylem.operators.ordering import with_row_index
+from xylem.session import materialize
 from xylem.sources.text import with_text
 
 # File names of measurement series: "-rwl-noaa.txt", optionally with a copy
@@ -100,7 +101,7 @@ def walk_listing(pages: DataFrame, roots: DataFrame, max_depth: int = 5) -> Data
     frontier = roots.select("root_key", "root_url", F.col("root_url").alias("page_url"),
                             F.lit(0).alias("depth"))
     visited = frontier.select("root_key", "page_url")
-    found = []
+    found, cached = [], [page_links]
     for depth in range(max_depth + 1):
         links = (frontier.join(page_links, "page_url")
                  .where(F.col("url").startswith(F.col("root_url"))))
@@ -113,6 +114,7 @@ def walk_listing(pages: DataFrame, roots: DataFrame, max_depth: int = 5) -> Data
                .join(visited, ["root_key", "page_url"], "left_anti")
                .withColumn("depth", F.lit(depth + 1)))
         nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(nxt)
         if nxt.isEmpty():
             break
         visited = visited.unionByName(nxt.select("root_key", "page_url"))
@@ -121,13 +123,18 @@ def walk_listing(pages: DataFrame, roots: DataFrame, max_depth: int = 5) -> Data
     for f in found[1:]:
         files = files.unionByName(f)
     files = files.where(F.col("name").rlike(ARCHIVE_FILE_PATTERN))
-    return (files.groupBy("root_key", "url")
-            .agg(F.min("depth").alias("depth"), F.first("root_url").alias("root_url"),
-                 F.first("name").alias("name"))
-            .select("root_key", "url",
-                    F.regexp_replace(F.expr("substring(url, length(root_url) + 1)"), "^/+", "")
-                    .alias("relpath"),
-                    "name", F.col("depth").cast("int")))
+    out = (files.groupBy("root_key", "url")
+           .agg(F.min("depth").alias("depth"), F.first("root_url").alias("root_url"),
+                F.first("name").alias("name"))
+           .select("root_key", "url",
+                   F.regexp_replace(F.expr("substring(url, length(root_url) + 1)"), "^/+", "")
+                   .alias("relpath"),
+                   "name", F.col("depth").cast("int")))
+    # the listing is stored once, then the cached frontiers are released
+    out = materialize(out)
+    for df in cached:
+        df.unpersist()
+    return out
 
 
 def header_fields(text, labels=HEADER_LABELS, same_line: bool = False):
