@@ -232,3 +232,16 @@ def test_summary_and_reduce_options(spark):
     for k, v in once.items():
         if v is not None:
             assert each[k] == pytest.approx(v + 273.15 - 273.15 * n[k], rel=1e-9, abs=1e-6)
+
+
+def test_site_folders_split_large_sites_only(spark, scratch_dir):
+    import glob
+    from xylem.operators.profile import write_site_parquet
+    from xylem.sources.tables import read_table
+    meas = read_table(spark, table_dir("sf0.01"), "ring_widths")
+    index = write_site_parquet(meas, f"{scratch_dir}/sites", rows_per_file=5000).toPandas()
+    for r in index.itertuples():
+        files = glob.glob(f"{scratch_dir}/sites/site_code={r.site_code}/*.parquet")
+        assert 1 <= len(files) <= -(-r.rows // 5000)
+    big = index.sort_values("rows").iloc[-1]
+    assert len(glob.glob(f"{scratch_dir}/sites/site_code={big.site_code}/*.parquet")) > 1

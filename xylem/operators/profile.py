@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from xylem.operators.relational import distinct_counts
-from xylem.session import checkpoint_root
+from xylem.session import checkpoint_root, materialize
 
 # Analysis bounds.
 MIN_YEAR = 1000
@@ -292,19 +292,37 @@ def approx_distinct_trees(meas: DataFrame, lg_config_k: int = 16) -> DataFrame:
 
 
 def write_site_parquet(meas: DataFrame, out_dir: str | None = None,
-                       index_path: str | None = None) -> DataFrame:
+                       index_path: str | None = None,
+                       rows_per_file: int = 1_000_000) -> DataFrame:
     """Measurements as Parquet with one folder per site code, and a per-site index.
 
-    Rows are written from the partitions they are already in (sorted within
-    each partition by site), so a site holding a large share of the rows is
-    still written by many tasks.  Returns the index.
+    Each site is cut into ``ceil(rows / rows_per_file)`` buckets by a hash
+    of the row, and rows are exchanged by (site, bucket) before the
+    partitioned write: a small site becomes one file, and a site holding a
+    large share of the rows is written by many tasks in files of bounded
+    size, instead of every task writing a small file for every site it
+    happens to hold.  The bucket counts come from the index, which is
+    computed anyway; rows without a site code go to the ``__HIVE_DEFAULT_PARTITION__``
+    folder as one more site.  Returns the index.
     """
     index = meas.where(F.col("site_code").isNotNull()).groupBy("site_code").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("tree_id").alias("trees"),
         F.min("year").cast("int").alias("year_min"), F.max("year").cast("int").alias("year_max"))
     if out_dir:
-        (meas.sortWithinPartitions("site_code").write.mode("overwrite")
-         .partitionBy("site_code").parquet(out_dir))
+        index = materialize(index)
+        buckets = index.select("site_code", F.greatest(
+            F.ceil(F.col("rows") / F.lit(rows_per_file)), F.lit(1)).cast("int").alias("_k"))
+        keyed = meas.join(buckets, meas["site_code"].eqNullSafe(buckets["site_code"]), "left") \
+            .drop(buckets["site_code"])
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in meas.columns]),
+                        F.coalesce(F.col("_k"), F.lit(1)))
+        # one range partition per (site, bucket): an explicit count, so the
+        # exchange is not merged into fewer, larger partitions
+        n_buckets = buckets.agg(F.sum("_k")).collect()[0][0] or 1
+        (keyed.withColumn("_bucket", bucket)
+         .repartitionByRange(int(n_buckets) + 1, "site_code", "_bucket")
+         .drop("_k", "_bucket").write.mode("overwrite").partitionBy("site_code")
+         .parquet(out_dir))
     if index_path:
         index.write.mode("overwrite").parquet(index_path)
     return index
