@@ -130,7 +130,10 @@ def write_measurement_chunks(meas_by_file: DataFrame, stats: DataFrame, out_dir:
     chunks = numbered.select("path", F.floor(F.col("file_no") / chunk_files)
                              .cast("int").alias("chunk"))
     out = meas_by_file.join(chunks.dropDuplicates(["path"]), "path")
-    out.drop("path").write.mode("overwrite").partitionBy("chunk").parquet(out_dir)
+    # a chunk holds at most ``chunk_files`` files, so gathering each chunk
+    # into one task is bounded and writes one file per chunk
+    (out.drop("path").repartition("chunk").write.mode("overwrite").partitionBy("chunk")
+     .parquet(out_dir))
     return chunks
 
 
