@@ -212,13 +212,16 @@ def build_manifest(docs: DataFrame) -> DataFrame:
     files = docs.where(F.col("filename").rlike(ARCHIVE_FILE_PATTERN))
     t = with_text(files.select("root", "filename", "path", "url", "file_size_bytes", "content"))
     _, manifest_units, _ = units_columns(F.col("text"))
-    # Two projections: the 17 label values are read once into columns, and
-    # the numeric parsing below refers to those columns, which keeps each
-    # generated expression small enough for whole-stage code generation.
+    # The 17 label values and the units are read once, as the fields of a
+    # one-element generator; the numeric parsing below refers to them.  A
+    # filter on the results (say on lat) cannot be pushed below a generator
+    # onto the file text, where it would repeat the regular expressions for
+    # every reference and swell the generated code.
+    fields = F.struct(manifest_units.alias("units"),
+                      *[c.alias(f"h_{k}") for k, c in header_fields(F.col("text")).items()])
     raw = t.select("root", "filename", "path", "url",
                    F.col("file_size_bytes").cast("bigint").alias("file_size_bytes"),
-                   manifest_units.alias("units"),
-                   *[c.alias(f"h_{k}") for k, c in header_fields(F.col("text")).items()])
+                   F.inline(F.array(fields)))
     f = {k[2:]: F.col(k) for k in raw.columns if k.startswith("h_")}
     lat = coalesce_midpoint(header_float(f["northernmost_latitude"]),
                             header_float(f["southernmost_latitude"]))
