@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +44,10 @@ SKETCH_BITS = 1024
 #: Lanes that a task gathers before it sends them.
 FLUSH_LANES = 2_000_000
 NO_ID = 2**63 - 1
-#: Documents whose ids are few enough to send to all executors (8 bytes each).
-BROADCAST_IDS = 1_000_000
+#: Rows of ids (up to 24 bytes each) that are few enough to send to all executors.
+BROADCAST_ROWS = 1_000_000
+#: Sets that a task compares with one other.
+COMPARED_TOGETHER = 1000
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -56,13 +59,13 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def _bands(size: int) -> set[int]:
-    """Size bands of a document: its own, and that of its smallest possible partner."""
-    return {(size.bit_length() - 1) // 2, ((-(-3 * size // 4)).bit_length() - 1) // 2}
+    """Size bands (powers of 16) of a document: its own, and that of its smallest possible partner."""
+    return {(size.bit_length() - 1) // 4, ((-(-3 * size // 4)).bit_length() - 1) // 4}
 
 
 def lanes(shingles: np.ndarray, band: int) -> np.ndarray:
     """Sorted distinct ``shingles`` as the parity of each lane that has any, in lane order."""
-    shift = np.uint64(64 - max(16, 2 * band + 6))  # many more lanes than a document of the band has shingles
+    shift = np.uint64(64 - max(16, 4 * band + 8))  # many more lanes than a document of the band has shingles
     lane = shingles >> shift
     starts = np.flatnonzero(np.r_[True, lane[1:] != lane[:-1]])
     parity = np.bitwise_xor.reduceat(shingles, starts)
@@ -72,7 +75,7 @@ def lanes(shingles: np.ndarray, band: int) -> np.ndarray:
 def _tried(shingles: np.ndarray, band: int, common: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """The lanes that a document is joined on.
 
-    A third of its size may differ; it tries an eighth more, so a linked
+    A third of its size may differ; it tries a sixteenth more, so a linked
     partner agrees in at least ``_shared_at_least`` of them.
     """
     found, size = lanes(shingles, band), len(shingles)
@@ -81,12 +84,12 @@ def _tried(shingles: np.ndarray, band: int, common: np.ndarray, rank: np.ndarray
         last = common[at] == found
         if last.any():
             found = np.r_[found[~last], found[last][np.argsort(rank[at[last]])]]
-    return found[:size // 3 + 1 + size // 8]
+    return found[:size // 3 + 1 + size // 16]
 
 
 def _shared_at_least(size):
     """Lanes that a document of ``size`` shingles shares with any linked partner."""
-    return F.floor(F.ceil(size * 0.75) / 8) + 1
+    return F.floor(F.ceil(size * 0.75) / 16) + 1
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -132,89 +135,160 @@ def common_lanes(docs: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
     return lane, rank
 
 
-def _groups(lane: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (lane, node) rows sorted by lane, where each lane begins, and which rows share their lane."""
+def _groups(lane: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (lane, node) rows sorted by lane, and which of them begin a lane."""
     order = np.lexsort((node, lane))
     lane, node = lane[order], node[order]
     new = np.r_[True, (lane[1:] != lane[:-1]) | (node[1:] != node[:-1])][:len(lane)]
     lane, node = lane[new], node[new]
-    first = np.r_[True, lane[1:] != lane[:-1]][:len(lane)]
-    return lane, node, first, ~(first & np.r_[first[1:], True][:len(lane)])
+    return lane, node, np.r_[True, lane[1:] != lane[:-1]][:len(lane)]
+
+
+def _shared(node: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """From rows grouped by lane: (node, hub, lanes), how many lanes each node shares with each lane's least node."""
+    hub = node[first][np.cumsum(first) - 1]
+    alone = first & np.r_[first[1:], True][:len(first)]
+    node, hub = node[~alone], hub[~alone]
+    order = np.lexsort((hub, node))
+    node, hub = node[order], hub[order]
+    new = np.flatnonzero(np.r_[True, (node[1:] != node[:-1]) | (hub[1:] != hub[:-1])][:len(node)])
+    return [node[new], hub[new], np.diff(np.r_[new, len(node)])]
 
 
 def shared_lanes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int) -> DataFrame:
-    """(lane, node) for each tried lane that two or more nodes have.
+    """(node, hub, lanes): in how many tried lanes ``hub`` is the least node that ``node`` shares the lane with.
 
     Lanes travel as packed arrays, one for each task that receives them.
-    Nodes that share a lane within a sending task are found there, and only one
+    Nodes that share a lane within a sending task are counted there, and only one
     of them goes on to meet those of other tasks; however many near copies
     there are, a receiving task gets a few rows of each lane.
     """
-    columns = ["part", "shared", "lanes", "nodes"]
-
-    def flush(lane: list[np.ndarray], node: list[np.ndarray], salt: int) -> pa.RecordBatch:
-        lanes_, nodes, first, shared = _groups(np.concatenate(lane), np.concatenate(node))
-        rows = [(salt % n, True, lanes_[shared].tobytes(), nodes[shared].tobytes())] if shared.any() else []
+    def flush(lane: list[np.ndarray], node: list[np.ndarray]) -> pa.RecordBatch:
+        lanes_, nodes, first = _groups(np.concatenate(lane), np.concatenate(node))
+        counted = [x.astype(np.int64).tobytes() for x in _shared(nodes, first)]
         lanes_, nodes = lanes_[first], nodes[first]
         cuts = np.searchsorted(lanes_, np.array([(i << 64) // n for i in range(1, n)], np.uint64)).tolist()
-        rows += [(i, False, lanes_[a:b].tobytes(), nodes[a:b].tobytes())
-                 for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(lanes_)], strict=True)) if b > a]
-        kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary())
-        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=columns)
+        rows = [(int(nodes[0]) % n, *counted)] + [
+            (i, lanes_[a:b].tobytes(), nodes[a:b].tobytes(), None)
+            for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(lanes_)], strict=True)) if b > a]
+        return pa.record_batch([pa.array(c, k) for c, k in zip(
+            zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)], names=["part", "x", "y", "counts"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane, node, held = [], [], 0
         for _, sets in _sets(batches):
             for shingles in sets:
-                if not len(shingles):
-                    continue
-                own = np.int64(node_of(shingles))
-                for band in _bands(len(shingles)):
+                for band in _bands(len(shingles)) if len(shingles) else ():
                     lane.append(_tried(shingles, band, *common))
-                    node.append(np.full(len(lane[-1]), own))
+                    node.append(np.full(len(lane[-1]), node_of(shingles)))
                     held += len(lane[-1])
                 if held >= FLUSH_LANES:
-                    yield flush(lane, node, int(own))
+                    yield flush(lane, node)
                     lane, node, held = [], [], 0
         if held:
-            yield flush(lane, node, int(node[-1][0]))
+            yield flush(lane, node)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane, node = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-
-        def rows(lanes_: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(lanes_.view(np.int64)), pa.array(nodes)], names=["lane", "node"])
-
+        names = ["node", "hub", "lanes"]
         for batch in batches:
-            for shared, a, b in zip(*(batch.column(c) for c in columns[1:]), strict=True):
-                found = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.int64)
-                if shared.as_py():
-                    yield rows(*found)
+            for x, y, counts in zip(*(batch.column(c) for c in ("x", "y", "counts")), strict=True):
+                if counts.is_valid:
+                    yield pa.record_batch([pa.array(np.frombuffer(v.as_buffer(), np.int64)) for v in (x, y, counts)],
+                                          names=names)
                 else:
-                    lane.append(found[0].copy())
-                    node.append(found[1].copy())
-        lanes_, nodes, _, shared = _groups(np.concatenate(lane), np.concatenate(node))
-        yield rows(lanes_[shared], nodes[shared])
+                    lane.append(np.frombuffer(x.as_py(), np.uint64))
+                    node.append(np.frombuffer(y.as_py(), np.int64))
+        _, nodes, first = _groups(np.concatenate(lane), np.concatenate(node))
+        yield pa.record_batch([pa.array(x) for x in _shared(nodes, first)], names=names)
+
+    return (docs.mapInArrow(send, "part int, x binary, y binary, counts binary")
+            .repartition(n, "part").mapInArrow(meet, "node long, hub long, lanes long"))
+
+
+def _few(df: DataFrame) -> DataFrame:
+    """``df``, to be sent to all executors if it has few rows; it must be stored and narrow."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
 
-    return (docs.mapInArrow(send, "part int, shared boolean, lanes binary, nodes binary")
-            .repartition(n, "part").mapInArrow(meet, "lane long, node long"))
+def _verified(pairs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
+    """Those of the distinct node pairs (a, b) whose sets are similar enough.
 
+    The sets of all b move to that of their a.  A node in many pairs is sent to
+    several tasks, each of which compares it with some of its partners.
+    """
+    counts = materialize(pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).alias("tasks")))
+    pairs = materialize(pairs.join(_few(counts), "a").select(
+        "a", "b", F.pmod(F.xxhash64("b"), "tasks").alias("task")))
+    shingles = sets.select("node", "shingles")
+    ones = (shingles.join(_few(counts.withColumnRenamed("a", "node")), "node")
+            .select(F.col("node").alias("a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"),
+                    F.lit(None).cast("long").alias("b"), "shingles"))
+    others = shingles.join(_few(pairs.withColumnRenamed("b", "node")), "node").select(
+        "a", "task", F.col("node").alias("b"), "shingles")
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the node pairs (a, b) whose sets are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "set_a"):
+        one, one_key = np.zeros(0, np.uint64), None
+        for batch in pieces(batches, "shingles"):
             keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                same = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * same >= MIN_SIMILARITY * (len(both) - same))
+            for a, task, is_other, packed in zip(
+                    batch.column("a").to_pylist(), batch.column("task").to_pylist(),
+                    batch.column("b").is_valid().to_pylist(), batch.column("shingles"), strict=True):
+                found = np.frombuffer(packed.as_buffer(), np.uint64)
+                if is_other and one_key != (a, task):
+                    keep.append(False)  # a shares too few lanes with anyone, so its set isn't here
+                elif is_other:
+                    both = np.sort(np.concatenate([one, found]), kind="stable")
+                    same = int((both[1:] == both[:-1]).sum())
+                    keep.append(100 * same >= MIN_SIMILARITY * (len(both) - same))
+                else:
+                    one, one_key = found.copy(), (a, task)
+                    keep.append(False)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
-    return (pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b")
-            .mapInArrow(check, "a long, b long"))
+    return (ones.unionByName(others).repartition(n, "a", "task")
+            .sortWithinPartitions("a", "task", F.asc_nulls_first("b")).mapInArrow(check, "a long, b long"))
+
+
+def _lanes_apart(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int) -> DataFrame:
+    """(lane, node) of the lanes that nodes of different components try; ``sets`` has their roots."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "shingles"):
+            sets_ = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("shingles")]
+            found = [np.unique(np.concatenate([_tried(s, band, *common) for band in _bands(len(s))])) for s in sets_]
+            sizes = [len(f) for f in found]
+            yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), *(
+                pa.array(np.repeat(batch.column(c).to_numpy(), sizes)) for c in ("node", "root"))],
+                names=["lane", "node", "root"])
+
+    def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches):
+            roots = run.column("root")
+            if pc.any(pc.not_equal(roots, roots[0])).as_py():
+                yield from run.select(["lane", "node"]).to_batches()
+
+    return (sets.select("node", "root", "shingles").mapInArrow(send, "lane long, node long, root long")
+            .repartition(n, "lane").sortWithinPartitions("lane").mapInArrow(several, "lane long, node long"))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each lane, from batches sorted by lane."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        lane = batch.column("lane").to_numpy()
+        if not len(lane):
+            continue
+        same = bool(held) and held[-1].column("lane")[-1].as_py() == lane[0]
+        at = 0
+        for start in np.flatnonzero(np.r_[not same, lane[1:] != lane[:-1]]).tolist():
+            if start > at:
+                held.append(batch.slice(at, start - at))
+            if held:
+                yield pa.Table.from_batches(held)
+            held, at = [], start
+        held.append(batch.slice(at))
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _apart(node: np.ndarray, root: np.ndarray, size: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
@@ -240,36 +314,19 @@ def _pairs_apart(members: DataFrame, n: int) -> DataFrame:
     compared in blocks within a task; only those that pass leave it.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(run: pa.Table) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches):
             node, root, size = (run.column(c).to_numpy() for c in ("node", "root", "size"))
             bits = np.frombuffer(b"".join(run.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
             for found in _apart(node, root, size, bits):
                 if len(found):
                     yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            lane = batch.column("lane").to_numpy()
-            starts = np.flatnonzero(np.r_[not held or held[-1].column("lane")[-1].as_py() != lane[0],
-                                          lane[1:] != lane[:-1]]).tolist() if len(lane) else []
-            at = 0
-            for start in starts:
-                if start > at:
-                    held.append(batch.slice(at, start - at))
-                if held:
-                    yield from pairs(pa.Table.from_batches(held))
-                held, at = [], start
-            if len(lane) > at:
-                held.append(batch.slice(at))
-        if held:
-            yield from pairs(pa.Table.from_batches(held))
-
     return (members.select("lane", "node", "root", "size", "sketch").repartition(n, "lane")
             .sortWithinPartitions("lane").mapInArrow(compare, "a long, b long").distinct())
 
 
 def _with_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(node, size, sketch, shingles) of the documents whose id is in ``ids``, one row per node."""
+    """(node, size, sketch, shingles) of the documents whose id is in ``ids``."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches):
             yield pa.record_batch([
@@ -277,9 +334,8 @@ def _with_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
                 pa.array([sketch(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
                 names=["node", "size", "sketch", "shingles"])
 
-    few = ids.count() <= BROADCAST_IDS
-    return (docs.join(F.broadcast(ids) if few else ids, "id", "left_semi")
-            .mapInArrow(collect, "node long, size long, sketch binary, shingles binary").dropDuplicates(["node"]))
+    return (docs.join(_few(ids), "id", "left_semi")
+            .mapInArrow(collect, "node long, size long, sketch binary, shingles binary").filter("size > 0"))
 
 
 def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -296,24 +352,23 @@ def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     nodes = own.filter("n_shingles > 0").groupBy("node").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("size"))
 
-    shared = materialize(shared_lanes(rows, common_lanes(rows, own.count()), n))
-    likely = materialize(shared.groupBy("node").agg(F.count(F.lit(1)).alias("lanes")).join(nodes, "node")
-                         .filter(F.col("lanes") >= _shared_at_least(F.col("size"))).select("node", "id"))
-    shared = shared.join(likely.select("node"), "node", "left_semi")
-    sets = materialize(_with_sets(rows, likely.select("id").distinct()))
-
-    # First each node with the least node of any of its lanes: a group of copies falls together.
-    least = shared.groupBy("lane").agg(F.min("node").alias("a"), F.max("node").alias("top")).filter("a < top")
-    hubs = shared.join(least, "lane").groupBy("node").agg(F.min("a").alias("a")).filter("a < node")
-    links = materialize(_verified(hubs.select("a", F.col("node").alias("b")), sets))
+    common = common_lanes(rows, own.count())
+    shared = shared_lanes(rows, common, n).groupBy("node", "hub").agg(F.sum("lanes").alias("lanes"))
+    best = F.max(F.when(F.col("node") != F.col("hub"), F.struct("lanes", "hub")))["hub"]
+    likely = materialize(shared.groupBy("node").agg(F.sum("lanes").alias("lanes"), best.alias("hub"))
+                         .join(nodes, "node").filter(F.col("lanes") >= _shared_at_least(F.col("size")))
+                         .select("node", "id", "hub"))
+    sets = materialize(_with_sets(rows, likely.select("id")))
+
+    # First each node with the one that heads most of its lanes: a group of copies falls together.
+    links = materialize(_verified(likely.filter("hub is not null").select(
+        F.col("hub").alias("a"), F.col("node").alias("b")), sets, n))
     roots = connected(links)
 
     # Then whatever shares a lane but lies apart.
-    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = placed.groupBy("lane").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    members = (placed.join(split.select("lane"), "lane", "left_semi")
-               .join(sets.select("node", "size", "sketch"), "node"))
-    more = materialize(_verified(_pairs_apart(members, n), sets))
+    placed = sets.join(_few(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = _lanes_apart(placed, common, n).join(placed.select("node", "root", "size", "sketch"), "node")
+    more = materialize(_verified(_pairs_apart(members, n), sets, n))
     roots = connected(links.unionByName(more))
 
     grouped = own.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
