@@ -25,7 +25,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -161,7 +160,8 @@ def shared_lanes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int)
     Lanes travel as packed arrays, one for each task that receives them.
     Nodes that share a lane within a sending task are counted there, and only one
     of them goes on to meet those of other tasks; however many near copies
-    there are, a receiving task gets a few rows of each lane.
+    there are, a receiving task gets a few rows of each lane.  Only the low half of a
+    lane's hash travels: two that agree by chance cost a comparison, no more.
     """
     def flush(lane: list[np.ndarray], node: list[np.ndarray]) -> pa.RecordBatch:
         lanes_, nodes, first = _groups(np.concatenate(lane), np.concatenate(node))
@@ -169,7 +169,7 @@ def shared_lanes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int)
         lanes_, nodes = lanes_[first], nodes[first]
         cuts = np.searchsorted(lanes_, np.array([(i << 64) // n for i in range(1, n)], np.uint64)).tolist()
         rows = [(int(nodes[0]) % n, *counted)] + [
-            (i, lanes_[a:b].tobytes(), nodes[a:b].tobytes(), None)
+            (i, lanes_[a:b].astype(np.uint32).tobytes(), nodes[a:b].tobytes(), None)
             for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(lanes_)], strict=True)) if b > a]
         return pa.record_batch([pa.array(c, k) for c, k in zip(
             zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)], names=["part", "x", "y", "counts"])
@@ -189,7 +189,7 @@ def shared_lanes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int)
             yield flush(lane, node)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane, node = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        lane, node = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         names = ["node", "hub", "lanes"]
         for batch in batches:
             for x, y, counts in zip(*(batch.column(c) for c in ("x", "y", "counts")), strict=True):
@@ -197,7 +197,7 @@ def shared_lanes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int)
                     yield pa.record_batch([pa.array(np.frombuffer(v.as_buffer(), np.int64)) for v in (x, y, counts)],
                                           names=names)
                 else:
-                    lane.append(np.frombuffer(x.as_py(), np.uint64))
+                    lane.append(np.frombuffer(x.as_py(), np.uint32))
                     node.append(np.frombuffer(y.as_py(), np.int64))
         _, nodes, first = _groups(np.concatenate(lane), np.concatenate(node))
         yield pa.record_batch([pa.array(x) for x in _shared(nodes, first)], names=names)
@@ -217,6 +217,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
     The sets of all b move to that of their a.  A node in many pairs is sent to
     several tasks, each of which compares it with some of its partners.
     """
+    pairs = materialize(pairs)
     counts = materialize(pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).alias("tasks")))
     pairs = materialize(pairs.join(_few(counts), "a").select(
         "a", "b", F.pmod(F.xxhash64("b"), "tasks").alias("task")))
@@ -251,23 +252,29 @@ def _verified(pairs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
 
 
 def _lanes_apart(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int) -> DataFrame:
-    """(lane, node) of the lanes that nodes of different components try; ``sets`` has their roots."""
+    """(lane, node) of the lanes that nodes of different components try.
+
+    ``sets`` has each node's root, and the hub that it has been compared with;
+    a lane that only these two share is left out.
+    """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "shingles"):
             sets_ = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("shingles")]
             found = [np.unique(np.concatenate([_tried(s, band, *common) for band in _bands(len(s))])) for s in sets_]
             sizes = [len(f) for f in found]
             yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), *(
-                pa.array(np.repeat(batch.column(c).to_numpy(), sizes)) for c in ("node", "root"))],
-                names=["lane", "node", "root"])
+                pa.array(np.repeat(batch.column(c).to_numpy(), sizes)) for c in ("node", "root", "hub"))],
+                names=["lane", "node", "root", "hub"])
 
     def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches):
-            roots = run.column("root")
-            if pc.any(pc.not_equal(roots, roots[0])).as_py():
+            node, root, hub = (run.column(c).to_numpy() for c in ("node", "root", "hub"))
+            compared = len(node) == 2 and (hub[0] == node[1] or hub[1] == node[0])
+            if (root != root[0]).any() and not compared:
                 yield from run.select(["lane", "node"]).to_batches()
 
-    return (sets.select("node", "root", "shingles").mapInArrow(send, "lane long, node long, root long")
+    return (sets.select("node", "root", "hub", "shingles")
+            .mapInArrow(send, "lane long, node long, root long, hub long")
             .repartition(n, "lane").sortWithinPartitions("lane").mapInArrow(several, "lane long, node long"))
 
 
@@ -314,12 +321,22 @@ def _pairs_apart(members: DataFrame, n: int) -> DataFrame:
     compared in blocks within a task; only those that pass leave it.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, held = [], 0
+
+        def distinct() -> pa.RecordBatch:
+            pairs = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *seen]), axis=0)
+            return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
         for run in _runs(batches):
             node, root, size = (run.column(c).to_numpy() for c in ("node", "root", "size"))
             bits = np.frombuffer(b"".join(run.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
             for found in _apart(node, root, size, bits):
-                if len(found):
-                    yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+                seen.append(found)
+                held += len(found)
+            if held > FLUSH_LANES:
+                yield distinct()
+                seen, held = [], 0
+        yield distinct()
 
     return (members.select("lane", "node", "root", "size", "sketch").repartition(n, "lane")
             .sortWithinPartitions("lane").mapInArrow(compare, "a long, b long").distinct())
@@ -366,7 +383,8 @@ def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     roots = connected(links)
 
     # Then whatever shares a lane but lies apart.
-    placed = sets.join(_few(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = (sets.join(_few(likely.select("node", F.coalesce("hub", "node").alias("hub"))), "node")
+              .join(_few(roots), "node", "left").withColumn("root", F.coalesce("root", "node")))
     members = _lanes_apart(placed, common, n).join(placed.select("node", "root", "size", "sketch"), "node")
     more = materialize(_verified(_pairs_apart(members, n), sets, n))
     roots = connected(links.unionByName(more))
