@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from xylem.llm.common import free_name
 from xylem.llm.quality import words
 
 #: Parts into which a leaf's random order is cut, to find where its budget ends.
@@ -82,9 +81,12 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: Mapping[Path, float
     path = list(levels)
     added = [*path, "epoch", "n_tokens", "taken_tokens"]
     keep = [c for c in docs.columns if c not in added]
-    key, row = free_name(docs, "mix_key"), F.xxhash64("doc_id", F.coalesce(F.col(text), F.lit("")))
-    rows = docs.select(*[f"`{c}`" for c in keep], *[c.cast("string").alias(n) for n, c in levels.items()],
-                       F.size(words(F.col(text))).cast("long").alias("n_tokens"), row.alias(key))
+    key = "mix_key"
+    # Packed away, so that no column of theirs clashes with those used here.
+    rows = docs.select(F.struct(*[f"`{c}`" for c in keep]).alias("mix_row"),
+                       *[c.cast("string").alias(n) for n, c in levels.items()],
+                       F.size(words(F.col(text))).cast("long").alias("n_tokens"),
+                       F.xxhash64("doc_id", F.coalesce(F.col(text), F.lit(""))).alias(key))
 
     small = rows.select(*path, "n_tokens", key)
     supply = {tuple(r[n] for n in path): r["n"] for r in
@@ -126,4 +128,4 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: Mapping[Path, float
             .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), epochs - 1)))
             .withColumn("taken_tokens", F.when((F.col("epoch") == F.col("full")) & (F.col("at") == F.col("end")),
                                                F.col("part")).otherwise(F.col("n_tokens")))
-            .select(*[f"`{c}`" for c in keep], *added))
+            .select("mix_row.*", *added))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xylem.llm.arrow import pieces
-from xylem.llm.common import shuffle_partitions
+from xylem.llm.common import free_name, shuffle_partitions
 from xylem.llm.components import connected
 from xylem.llm.shingles import mix, shingle_hashes
 from xylem.session import materialize
@@ -403,6 +403,7 @@ def one_per_group(docs: DataFrame, text: str = "text") -> DataFrame:
     Documents without words all stay.  Rows that share a doc_id count as one
     document and stay or go together.
     """
+    name = free_name(docs, "gone")
     gone = (similar_groups(docs, text).filter("n_shingles > 0 and not doc_id <=> component_id")
-            .select(F.col("doc_id").alias("gone")).distinct())
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+            .select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
