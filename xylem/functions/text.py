@@ -87,5 +87,11 @@ def decode_utf8_dropping_invalid(content: Column) -> Column:
     """Decode bytes as UTF-8, dropping every byte that is not valid UTF-8.
 
     Each invalid sequence is first replaced by U+FFFD and the marks removed.
+    A U+FFFD that the file itself holds stands aside meanwhile as the
+    noncharacter U+10FFFF; seen as Latin-1, both are plain byte sequences.
     """
-    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), "\ufffd", "")
+    latin, own, aside = F.decode(content, "ISO-8859-1"), "\xef\xbf\xbd", "\xf4\x8f\xbf\xbf"
+    marked = F.encode(F.replace(latin, F.lit(own), F.lit(aside)), "ISO-8859-1")
+    drop = lambda c: F.regexp_replace(F.make_valid_utf8(c.cast("string")), "\ufffd", "")
+    return F.when(latin.contains(own), F.replace(drop(marked), F.lit("\U0010ffff"), F.lit("\ufffd"))).otherwise(
+        drop(content))

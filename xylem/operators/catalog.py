@@ -238,8 +238,8 @@ def build_manifest(docs: DataFrame) -> DataFrame:
         f["common_name"].alias("common_name"),
         lat.alias("lat"), lon.alias("lon"),
         header_float(F.coalesce(f["elevation"], f["elevation_m"])).alias("elevation_m"),
-        parse_int(F.coalesce(f["earliest_year"], f["first_year"])).cast("int").alias("year_start"),
-        parse_int(F.coalesce(f["most_recent_year"], f["last_year"])).cast("int").alias("year_end"),
+        parse_int(F.coalesce(f["earliest_year"], f["first_year"])).try_cast("int").alias("year_start"),
+        parse_int(F.coalesce(f["most_recent_year"], f["last_year"])).try_cast("int").alias("year_end"),
         "units",
         F.substring(F.md5(F.col("url")), 1, 8).alias("checksum"),
         F.lit("pending").alias("download_status"))

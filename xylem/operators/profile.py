@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from xylem.operators.relational import distinct_counts
 from xylem.session import checkpoint_root, materialize
@@ -175,7 +176,7 @@ def sample_rows(df: DataFrame, n: int = 50000, seed: int = 42,
         keyed = cand
     s = keyed.orderBy("_u", *df.columns).limit(n).drop("_u")
     if out_path:
-        s.write.mode("overwrite").option("header", True).csv(out_path)
+        s.write.mode("overwrite").option("header", True).option("escape", '"').csv(out_path)
     return s
 
 
@@ -331,6 +332,8 @@ def write_site_parquet(meas: DataFrame, out_dir: str | None = None,
 def read_site_parquet(spark, in_dir: str, schema=None) -> DataFrame:
     """Read a per-site folder tree back; site codes stay text."""
     reader = spark.read.option("basePath", in_dir)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(in_dir)
+    if schema is None:
+        # Folder names such as 0012 would be read as numbers.
+        schema = StructType([StructField(f.name, StringType() if f.name == "site_code" else f.dataType)
+                             for f in reader.parquet(in_dir).schema])
+    return reader.schema(schema).parquet(in_dir)

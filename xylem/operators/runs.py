@@ -18,7 +18,6 @@ from xylem.session import materialize
 from xylem.sources.sinks import write_table
 
 CHUNK_FILES = 50
-COMBINED_ROW_LIMIT = 10_000_000
 
 VALIDATION_SETTINGS = {"min_year": MIN_YEAR, "max_year": MAX_YEAR,
                        "min_ring_width_mm": MIN_WIDTH_MM, "max_ring_width_mm": MAX_WIDTH_MM}
@@ -121,15 +120,16 @@ def write_measurement_chunks(meas_by_file: DataFrame, stats: DataFrame, out_dir:
                              chunk_files: int = CHUNK_FILES) -> DataFrame:
     """Write measurements in chunks of ``chunk_files`` parsed files, numbered from 0.
 
-    Parsed manifest rows are numbered in (root, filename, path) order with a
+    Parsed manifest rows are numbered in (filename, path) order with a
     distributed row index; the chunk number is joined back by path and the
     rows are written in one partitioned write.  Returns the chunk table.
     """
     parsed = stats.where(F.col("parsed")).select("path", "filename")
     numbered = with_row_index(parsed, ["filename", "path"], name="file_no")
-    chunks = numbered.select("path", F.floor(F.col("file_no") / chunk_files)
-                             .cast("int").alias("chunk"))
-    out = meas_by_file.join(chunks.dropDuplicates(["path"]), "path")
+    # a file listed twice takes two numbers, and its rows go to the chunk of the first
+    chunks = numbered.groupBy("path").agg(F.floor(F.min("file_no") / chunk_files)
+                                          .cast("int").alias("chunk"))
+    out = meas_by_file.join(chunks, "path")
     # a chunk holds at most ``chunk_files`` files, so gathering each chunk
     # into one task is bounded and writes one file per chunk
     (out.drop("path").repartition("chunk").write.mode("overwrite").partitionBy("chunk")
@@ -143,20 +143,19 @@ def run_extraction(manifest: DataFrame, docs: DataFrame, out_dir: str,
     """The whole extraction run and its outputs under ``out_dir``.
 
     Writes ``chunks`` (measurements partitioned by chunk of ``chunk_files``
-    parsed files, numbered from 0), ``combined`` (one CSV table, only when
-    under 10,000,000 rows), ``sites`` (the site lookup), ``summary`` (the
+    parsed files, numbered from 0), ``combined`` (all of them as one CSV table), ``sites`` (the site lookup), ``summary`` (the
     run summary as one JSON document) and ``sample`` (a seeded uniform
     sample).  The measurements are checkpointed once to the shared folder
     and every output is written by overwriting, so a rerun after a stop
     gives the same outputs.  Returns the measurements.
     """
+    manifest = materialize(manifest)  # else a catalogue parsed from files is parsed again for each output
     meas = materialize(extract_measurements(manifest, docs, statuses, keep_source=True))
     stats = file_parse_stats(manifest, docs, statuses)
     write_measurement_chunks(meas.withColumnRenamed("source_path", "path"), stats,
                              f"{out_dir}/chunks", chunk_files)
     final = meas.drop("source_path")
-    if final.count() < COMBINED_ROW_LIMIT:
-        write_table(final, f"{out_dir}/combined")
+    write_table(final, f"{out_dir}/combined")
     write_table(build_site_lookup(manifest, statuses), f"{out_dir}/sites")
     write_summary(run_summary(manifest, docs, chunk_files, statuses), f"{out_dir}/summary")
     sample_rows(final, sample_size, seed, out_path=f"{out_dir}/sample")

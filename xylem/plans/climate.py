@@ -17,7 +17,7 @@ def _t(spark, d, name):
 def annual_climate(spark: SparkSession, d: str, out_path: str | None = None) -> DataFrame:
     out = climate.annual_climate(_t(spark, d, "daily_grid"), _t(spark, d, "tree_sites"))
     if out_path:
-        out.write.mode("overwrite").option("header", True).csv(out_path)
+        out.write.mode("overwrite").option("header", True).option("escape", '"').csv(out_path)
     return out
 
 
@@ -33,7 +33,7 @@ def monthly_climate(spark: SparkSession, d: str, out_path: str | None = None) ->
     long = climate.monthly_climate(_t(spark, d, "hourly_grid"), _t(spark, d, "tree_sites"))
     if out_path:
         climate.monthly_climate_wide(long).write.mode("overwrite").option(
-            "header", True).csv(out_path)
+            "header", True).option("escape", '"').csv(out_path)
     return long
 
 

@@ -52,7 +52,7 @@ def growth_by_elevation(spark: SparkSession, d: str) -> DataFrame:
 def unique_plots(spark: SparkSession, d: str, out_path: str | None = None) -> DataFrame:
     out = series.unique_plots(_joined(spark, d))
     if out_path:
-        out.write.mode("overwrite").option("header", True).csv(out_path)
+        out.write.mode("overwrite").option("header", True).option("escape", '"').csv(out_path)
     return out
 
 

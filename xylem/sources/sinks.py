@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,24 +23,28 @@ def write_manifest(manifest: DataFrame, path: str) -> None:
             cols.append(F.when(F.col(c).isNotNull(), F.format_string("%.1f", F.col(c))).alias(c))
         else:
             cols.append(F.col(c).cast("string").alias(c))
-    manifest.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    manifest.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a headered CSV export of ``df``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
+def table_versions(spark, path: str) -> dict[int, bool]:
+    """The ``version=N`` folders under ``path``, and whether each one's write was committed."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return {}
+    found = [s.getPath() for s in store.listStatus(folder) if re.fullmatch(r"version=\d+", s.getPath().getName())]
+    return {int(p.getName()[8:]): store.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in found}
 
 
 def latest_version(spark, path: str) -> int | None:
     """The highest committed ``version=N`` folder under ``path``, or None."""
-    try:
-        found = spark.read.parquet(path).select(F.max("version").alias("v")).collect()
-    except Exception as exc:  # no table written there yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    v = found[0]["v"]
-    return None if v is None else int(v)
+    return max((v for v, committed in table_versions(spark, path).items() if committed), default=None)
 
 
 def write_table_version(df: DataFrame, path: str) -> int:
@@ -53,8 +59,7 @@ def write_table_version(df: DataFrame, path: str) -> int:
     """
     from xylem.session import materialize
     spark = df.sparkSession
-    current = latest_version(spark, path)
-    nxt = 0 if current is None else current + 1
+    nxt = max(table_versions(spark, path), default=-1) + 1  # past a stopped write's folder too
     materialize(df).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={nxt}")
     return nxt
 

@@ -72,5 +72,6 @@ def stream_monthly_climate(spark: SparkSession, source_path: str, out_dir: str,
 def stream_monthly_climate_job(spark: SparkSession, d: str) -> DataFrame:
     """The hourly grid of a table folder, aggregated as a stream."""
     run = scratch_path(spark, "stream-monthly")
-    return stream_monthly_climate(spark, d, f"{run}/out", f"{run}/checkpoint",
-                                  glob="hourly_grid.parquet")
+    # As a pattern, the table's path may be a single file or a folder of files.
+    return stream_monthly_climate(spark, f"{d.rstrip('/')}/hourly_grid.parque[t]", f"{run}/out",
+                                  f"{run}/checkpoint")
