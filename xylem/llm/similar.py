@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xylem.llm.arrow import pieces
-from xylem.llm.common import free_name, shuffle_partitions
+from xylem.llm.common import free_name, release_finished, shuffle_partitions
 from xylem.llm.components import connected
 from xylem.llm.shingles import mix, shingle_hashes
 from xylem.session import materialize
@@ -212,12 +212,11 @@ def _few(df: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
-    """Those of the distinct node pairs (a, b) whose sets are similar enough.
+    """Those of the distinct node pairs (a, b), which are stored, whose sets are similar enough.
 
     The sets of all b move to that of their a.  A node in many pairs is sent to
     several tasks, each of which compares it with some of its partners.
     """
-    pairs = materialize(pairs)
     counts = materialize(pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).alias("tasks")))
     pairs = materialize(pairs.join(_few(counts), "a").select(
         "a", "b", F.pmod(F.xxhash64("b"), "tasks").alias("task")))
@@ -375,18 +374,23 @@ def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     likely = materialize(shared.groupBy("node").agg(F.sum("lanes").alias("lanes"), best.alias("hub"))
                          .join(nodes, "node").filter(F.col("lanes") >= _shared_at_least(F.col("size")))
                          .select("node", "id", "hub"))
+    del shared
+    release_finished(docs.sparkSession)
     sets = materialize(_with_sets(rows, likely.select("id")))
 
     # First each node with the one that heads most of its lanes: a group of copies falls together.
     links = materialize(_verified(likely.filter("hub is not null").select(
         F.col("hub").alias("a"), F.col("node").alias("b")), sets, n))
     roots = connected(links)
+    release_finished(docs.sparkSession)
 
     # Then whatever shares a lane but lies apart.
     placed = (sets.join(_few(likely.select("node", F.coalesce("hub", "node").alias("hub"))), "node")
               .join(_few(roots), "node", "left").withColumn("root", F.coalesce("root", "node")))
     members = _lanes_apart(placed, common, n).join(placed.select("node", "root", "size", "sketch"), "node")
-    more = materialize(_verified(_pairs_apart(members, n), sets, n))
+    pairs = materialize(_pairs_apart(members, n))
+    release_finished(docs.sparkSession)
+    more = materialize(_verified(pairs, sets, n))
     roots = connected(links.unionByName(more))
 
     grouped = own.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
