@@ -143,36 +143,32 @@ def _groups(lane: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return lane, node, np.r_[True, lane[1:] != lane[:-1]][:len(lane)]
 
 
-def _shared(node: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """From rows grouped by lane: (node, hub, lanes), how many lanes each node shares with each lane's least node."""
-    hub = node[first][np.cumsum(first) - 1]
+def _shared(node: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From rows grouped by lane: the nodes that share lanes with others, and how many."""
     alone = first & np.r_[first[1:], True][:len(first)]
-    node, hub = node[~alone], hub[~alone]
-    order = np.lexsort((hub, node))
-    node, hub = node[order], hub[order]
-    new = np.flatnonzero(np.r_[True, (node[1:] != node[:-1]) | (hub[1:] != hub[:-1])][:len(node)])
-    return [node[new], hub[new], np.diff(np.r_[new, len(node)])]
+    return np.unique(node[~alone], return_counts=True)
 
 
 def shared_lanes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int) -> DataFrame:
-    """(node, hub, lanes): in how many tried lanes ``hub`` is the least node that ``node`` shares the lane with.
+    """(node, lanes): how many of its tried lanes a node shares with others, in one row or several.
 
     Lanes travel as packed arrays, one for each task that receives them.
     Nodes that share a lane within a sending task are counted there, and only one
     of them goes on to meet those of other tasks; however many near copies
-    there are, a receiving task gets a few rows of each lane.  Only the low half of a
-    lane's hash travels: two that agree by chance cost a comparison, no more.
+    there are, a receiving task gets a few rows of each lane.  The one that goes on, the
+    least, may be counted twice.  Only the low half of a lane's hash travels: two that
+    agree by chance cost a comparison, no more.
     """
     def flush(lane: list[np.ndarray], node: list[np.ndarray]) -> pa.RecordBatch:
         lanes_, nodes, first = _groups(np.concatenate(lane), np.concatenate(node))
         counted = [x.astype(np.int64).tobytes() for x in _shared(nodes, first)]
         lanes_, nodes = lanes_[first], nodes[first]
         cuts = np.searchsorted(lanes_, np.array([(i << 64) // n for i in range(1, n)], np.uint64)).tolist()
-        rows = [(int(nodes[0]) % n, *counted)] + [
+        rows = [(int(nodes[0]) % n, None, *counted)] + [
             (i, lanes_[a:b].astype(np.uint32).tobytes(), nodes[a:b].tobytes(), None)
             for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(lanes_)], strict=True)) if b > a]
         return pa.record_batch([pa.array(c, k) for c, k in zip(
-            zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)], names=["part", "x", "y", "counts"])
+            zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)], names=["part", "lanes", "nodes", "counts"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane, node, held = [], [], 0
@@ -190,20 +186,70 @@ def shared_lanes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane, node = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        names = ["node", "hub", "lanes"]
+        names = ["node", "lanes"]
         for batch in batches:
-            for x, y, counts in zip(*(batch.column(c) for c in ("x", "y", "counts")), strict=True):
+            for lanes_, nodes, counts in zip(*(batch.column(c) for c in ("lanes", "nodes", "counts")), strict=True):
                 if counts.is_valid:
-                    yield pa.record_batch([pa.array(np.frombuffer(v.as_buffer(), np.int64)) for v in (x, y, counts)],
+                    yield pa.record_batch([pa.array(np.frombuffer(v.as_buffer(), np.int64)) for v in (nodes, counts)],
                                           names=names)
                 else:
-                    lane.append(np.frombuffer(x.as_py(), np.uint32))
-                    node.append(np.frombuffer(y.as_py(), np.int64))
+                    lane.append(np.frombuffer(lanes_.as_py(), np.uint32))
+                    node.append(np.frombuffer(nodes.as_py(), np.int64))
         _, nodes, first = _groups(np.concatenate(lane), np.concatenate(node))
         yield pa.record_batch([pa.array(x) for x in _shared(nodes, first)], names=names)
 
-    return (docs.mapInArrow(send, "part int, x binary, y binary, counts binary")
-            .repartition(n, "part").mapInArrow(meet, "node long, hub long, lanes long"))
+    return (docs.mapInArrow(send, "part int, lanes binary, nodes binary, counts binary")
+            .repartition(n, "part").mapInArrow(meet, "node long, lanes long"))
+
+
+def _hubs(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int) -> DataFrame:
+    """(node, hub) for the nodes of ``sets`` that share a lane: the node that heads most of its lanes.
+
+    A lane is headed by the node that shares the largest part of its own lanes
+    (``lanes`` has their number).  Among near copies that is the text from which
+    the others were made, and most of them are similar to it even where they are
+    not to each other.  Ties go to the largest node, as small ones may have been counted twice.
+    """
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "shingles"):
+            found, alone = [], []
+            for packed, shared in zip(batch.column("shingles"), batch.column("lanes").to_pylist(), strict=True):
+                shingles = np.frombuffer(packed.as_buffer(), np.uint64)
+                tried = np.concatenate([_tried(shingles, band, *common) for band in _bands(len(shingles))])
+                found.append(np.unique(tried))
+                alone.append(max(0, 1000 - 1000 * shared // len(tried)))
+            sizes = [len(f) for f in found]
+            yield pa.record_batch([
+                pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(alone, np.int32), sizes)),
+                pa.array(np.repeat(batch.column("node").to_numpy(), sizes))], names=["lane", "alone", "node"])
+
+    def head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, hub, seen, held = None, 0, [], 0
+
+        def counted() -> pa.RecordBatch:
+            pairs, lanes_ = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *seen]), axis=0, return_counts=True)
+            return pa.record_batch([pa.array(x) for x in (pairs[:, 0], pairs[:, 1], lanes_)], names=["node", "hub", "lanes"])
+
+        for batch in batches:
+            lane, node = batch.column("lane").to_numpy(), batch.column("node").to_numpy()
+            if not len(lane):
+                continue
+            new = np.r_[last is None or lane[0] != last, lane[1:] != lane[:-1]]
+            start = np.maximum.accumulate(np.where(new, np.arange(len(lane)), -1))
+            hubs = np.where(start >= 0, node[start], hub)
+            last, hub = lane[-1], hubs[-1]
+            seen.append(np.stack([node, hubs], axis=1)[node != hubs])
+            held += len(seen[-1])
+            if held > FLUSH_LANES:
+                yield counted()
+                seen, held = [], 0
+        yield counted()
+
+    return (sets.select("node", "lanes", "shingles").mapInArrow(send, "lane long, alone int, node long")
+            .repartition(n, "lane").sortWithinPartitions("lane", "alone", F.desc("node"))
+            .mapInArrow(head, "node long, hub long, lanes long")
+            .groupBy("node", "hub").agg(F.sum("lanes").alias("lanes"))
+            .groupBy("node").agg(F.max(F.struct("lanes", "hub"))["hub"].alias("hub")))
 
 
 def _few(df: DataFrame) -> DataFrame:
@@ -266,79 +312,87 @@ def _lanes_apart(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int)
                 names=["lane", "node", "root", "hub"])
 
     def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches):
-            node, root, hub = (run.column(c).to_numpy() for c in ("node", "root", "hub"))
-            compared = len(node) == 2 and (hub[0] == node[1] or hub[1] == node[0])
-            if (root != root[0]).any() and not compared:
-                yield from run.select(["lane", "node"]).to_batches()
+        for table in _whole_lanes(batches):
+            node, root, hub = (table.column(c).to_numpy() for c in ("node", "root", "hub"))
+            starts, sizes = _runs(table.column("lane").to_numpy())
+            apart = np.minimum.reduceat(root, starts) != np.maximum.reduceat(root, starts)
+            two = np.flatnonzero(sizes == 2)
+            a, b = starts[two], starts[two] + 1
+            apart[two] &= (hub[a] != node[b]) & (hub[b] != node[a])
+            yield from table.select(["lane", "node"]).filter(pa.array(np.repeat(apart, sizes))).to_batches()
 
     return (sets.select("node", "root", "hub", "shingles")
             .mapInArrow(send, "lane long, node long, root long, hub long")
             .repartition(n, "lane").sortWithinPartitions("lane").mapInArrow(several, "lane long, node long"))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each lane, from batches sorted by lane."""
+def _whole_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, sorted by lane, cut only where a lane ends."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         lane = batch.column("lane").to_numpy()
         if not len(lane):
             continue
-        same = bool(held) and held[-1].column("lane")[-1].as_py() == lane[0]
-        at = 0
-        for start in np.flatnonzero(np.r_[not same, lane[1:] != lane[:-1]]).tolist():
-            if start > at:
-                held.append(batch.slice(at, start - at))
-            if held:
-                yield pa.Table.from_batches(held)
-            held, at = [], start
-        held.append(batch.slice(at))
+        last = int(np.searchsorted(lane, lane[-1]))
+        if last or held and held[-1].column("lane")[-1].as_py() != lane[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
     if held:
         yield pa.Table.from_batches(held)
 
 
-def _apart(node: np.ndarray, root: np.ndarray, size: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
-    """Pairs of a lane's nodes in different components that sizes and sketches allow to be linked."""
-    place = np.arange(len(node))
-    for i in range(0, len(node), 256):
-        a = slice(i, i + 256)
-        for j in range(i, len(node), 4096):
-            b = slice(j, j + 4096)
-            small = np.minimum(size[a, None], size[None, b])
-            large = np.maximum(size[a, None], size[None, b])
-            x, y = np.nonzero((place[a, None] < place[None, b]) & (root[a, None] != root[None, b])
-                              & (100 * small >= MIN_SIMILARITY * large))
-            differ = np.bitwise_count(bits[a][x] ^ bits[b][y]).sum(axis=1, dtype=np.int64)
-            near = 7 * differ <= size[a][x] + size[b][y]
-            yield np.sort(np.stack([node[a][x[near]], node[b][y[near]]], axis=1), axis=1)
+def _runs(lane: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each lane starts in sorted ``lane``, and its number of rows."""
+    starts = np.flatnonzero(np.r_[True, lane[1:] != lane[:-1]])
+    return starts, np.diff(np.r_[starts, len(lane)])
+
+
+def _row_pairs(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of the same lane, in blocks of bounded size."""
+    two = starts[sizes == 2]
+    yield two, two + 1
+    for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
+        for i in range(0, size, 256):
+            for j in range(i, size, 4096):
+                x, y = np.meshgrid(np.arange(i, min(i + 256, size)), np.arange(j, min(j + 4096, size)), indexing="ij")
+                yield start + x[x < y], start + y[x < y]
 
 
 def _pairs_apart(members: DataFrame, n: int) -> DataFrame:
-    """Node pairs that share a lane but no component, and may be similar by their sketches.
+    """Node pairs that share enough lanes but no component, and may be similar by their sketches.
 
     ``members`` has (lane, node, root, size, sketch).  Pairs are formed and
-    compared in blocks within a task; only those that pass leave it.
+    compared in blocks within a task; only those that pass leave it, with the
+    number of lanes they share there.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, held = [], 0
 
-        def distinct() -> pa.RecordBatch:
-            pairs = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *seen]), axis=0)
-            return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
-        for run in _runs(batches):
-            node, root, size = (run.column(c).to_numpy() for c in ("node", "root", "size"))
-            bits = np.frombuffer(b"".join(run.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
-            for found in _apart(node, root, size, bits):
-                seen.append(found)
-                held += len(found)
-            if held > FLUSH_LANES:
-                yield distinct()
-                seen, held = [], 0
-        yield distinct()
+        def counted() -> pa.RecordBatch:
+            pairs, lanes_ = np.unique(np.concatenate([np.zeros((0, 3), np.int64), *seen]), axis=0, return_counts=True)
+            return pa.record_batch([pa.array(x) for x in (*pairs.T, lanes_)], names=["a", "b", "size", "lanes"])
+
+        for table in _whole_lanes(batches):
+            node, root, size = (table.column(c).to_numpy() for c in ("node", "root", "size"))
+            bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+            for x, y in _row_pairs(*_runs(table.column("lane").to_numpy())):
+                large = np.maximum(size[x], size[y])
+                may = (root[x] != root[y]) & (100 * np.minimum(size[x], size[y]) >= MIN_SIMILARITY * large)
+                x, y, large = x[may], y[may], large[may]
+                near = 7 * np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1, dtype=np.int64) <= size[x] + size[y]
+                x, y = node[x[near]], node[y[near]]
+                seen.append(np.stack([np.minimum(x, y), np.maximum(x, y), large[near]], axis=1))
+                held += len(x)
+                if held > FLUSH_LANES:
+                    yield counted()
+                    seen, held = [], 0
+        yield counted()
 
     return (members.select("lane", "node", "root", "size", "sketch").repartition(n, "lane")
-            .sortWithinPartitions("lane").mapInArrow(compare, "a long, b long").distinct())
+            .sortWithinPartitions("lane").mapInArrow(compare, "a long, b long, size long, lanes long")
+            .groupBy("a", "b", "size").agg(F.sum("lanes").alias("lanes"))
+            .filter(F.col("lanes") >= _shared_at_least(F.col("size"))).select("a", "b"))
 
 
 def _with_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -369,23 +423,21 @@ def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
         F.min("id").alias("id"), F.first("n_shingles").alias("size"))
 
     common = common_lanes(rows, own.count())
-    shared = shared_lanes(rows, common, n).groupBy("node", "hub").agg(F.sum("lanes").alias("lanes"))
-    best = F.max(F.when(F.col("node") != F.col("hub"), F.struct("lanes", "hub")))["hub"]
-    likely = materialize(shared.groupBy("node").agg(F.sum("lanes").alias("lanes"), best.alias("hub"))
+    likely = materialize(shared_lanes(rows, common, n).groupBy("node").agg(F.sum("lanes").alias("lanes"))
                          .join(nodes, "node").filter(F.col("lanes") >= _shared_at_least(F.col("size")))
-                         .select("node", "id", "hub"))
-    del shared
+                         .select("node", "id", "lanes"))
     release_finished(docs.sparkSession)
     sets = materialize(_with_sets(rows, likely.select("id")))
 
     # First each node with the one that heads most of its lanes: a group of copies falls together.
-    links = materialize(_verified(likely.filter("hub is not null").select(
-        F.col("hub").alias("a"), F.col("node").alias("b")), sets, n))
+    hubs = materialize(_hubs(sets.join(_few(likely.select("node", "lanes")), "node"), common, n))
+    release_finished(docs.sparkSession)
+    links = materialize(_verified(hubs.select(F.col("hub").alias("a"), F.col("node").alias("b")), sets, n))
     roots = connected(links)
     release_finished(docs.sparkSession)
 
     # Then whatever shares a lane but lies apart.
-    placed = (sets.join(_few(likely.select("node", F.coalesce("hub", "node").alias("hub"))), "node")
+    placed = (sets.join(_few(hubs), "node", "left").withColumn("hub", F.coalesce("hub", "node"))
               .join(_few(roots), "node", "left").withColumn("root", F.coalesce("root", "node")))
     members = _lanes_apart(placed, common, n).join(placed.select("node", "root", "size", "sketch"), "node")
     pairs = materialize(_pairs_apart(members, n))
