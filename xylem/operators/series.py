@@ -199,7 +199,7 @@ def sampling_density(points: DataFrame, gridsize: int = 200, cut: float = 3.0) -
 
 
 def density_levels(density: DataFrame, levels: int = 50, thresh: float = 0.02) -> DataFrame:
-    """Density cut-offs enclosing shares of mass evenly spaced from ``thresh`` to 1.
+    """Density cut-offs that leave shares of mass outside, evenly spaced from ``thresh`` to 1.
 
     For share p, the level is the density of the first node, in descending
     density order, at which the running share of mass reaches 1 - p.  The
