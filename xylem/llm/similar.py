@@ -16,16 +16,17 @@ against the sets themselves, so the result is exact up to 64-bit hash collisions
 Lanes that many documents share are tried last, which keeps common
 passages out of the join, and equal sets count as one node.  A group of
 near copies is first linked through one member; only nodes that stay apart
-although they share a lane are compared with each other.
+although they share enough lanes are compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xylem.llm.arrow import pieces
@@ -47,6 +48,8 @@ NO_ID = 2**63 - 1
 BROADCAST_ROWS = 1_000_000
 #: Sets that a task compares with one other.
 COMPARED_TOGETHER = 1000
+#: Classes of components, by their ids, for which a node counts shared lanes: the bits of a long.
+CLASSES = 64
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -297,10 +300,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
 
 
 def _lanes_apart(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int) -> DataFrame:
-    """(lane, node) of the lanes that nodes of different components try.
+    """(lane, node, others) of the lanes that nodes of different components try.
 
     ``sets`` has each node's root, and the hub that it has been compared with;
-    a lane that only these two share is left out.
+    a lane that only these two share is left out.  ``others`` has a bit for each
+    class of components that the node meets in the lane, besides its own component.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "shingles"):
@@ -319,11 +323,48 @@ def _lanes_apart(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int)
             two = np.flatnonzero(sizes == 2)
             a, b = starts[two], starts[two] + 1
             apart[two] &= (hub[a] != node[b]) & (hub[b] != node[a])
-            yield from table.select(["lane", "node"]).filter(pa.array(np.repeat(apart, sizes))).to_batches()
+            met = pa.table([table.column("lane"), table.column("node"), pa.array(_others(root, sizes))],
+                           names=["lane", "node", "others"])
+            yield from met.filter(pa.array(np.repeat(apart, sizes))).to_batches()
 
     return (sets.select("node", "root", "hub", "shingles")
             .mapInArrow(send, "lane long, node long, root long, hub long")
-            .repartition(n, "lane").sortWithinPartitions("lane").mapInArrow(several, "lane long, node long"))
+            .repartition(n, "lane").sortWithinPartitions("lane")
+            .mapInArrow(several, "lane long, node long, others long"))
+
+
+def _bit(of: np.ndarray) -> np.ndarray:
+    """The bit of each component's class."""
+    return np.int64(1) << (of & (CLASSES - 1))
+
+
+def _others(root: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For rows grouped in lanes of ``sizes``: the classes of the other components in the row's lane."""
+    lane = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((root, lane))
+    new = np.r_[True, (np.diff(lane[order]) != 0) | (np.diff(root[order]) != 0)][:len(order)]
+    kinds, components = np.unique(lane[order][new] * CLASSES + (root[order][new] & (CLASSES - 1)), return_counts=True)
+    once, twice = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+    np.bitwise_or.at(once, kinds // CLASSES, _bit(kinds))
+    kinds = kinds[components > 1]
+    np.bitwise_or.at(twice, kinds // CLASSES, _bit(kinds))
+    own = _bit(root)
+    return once[lane] & ~own | twice[lane] & own
+
+
+def _may_link(lanes_apart: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(node, may): the classes of components in which a node may have a linked partner.
+
+    A partner shares ``_shared_at_least`` lanes, so the node meets its class in as many.
+    Passages that many documents share are in few lanes of a long document, and
+    the counts take one row for each lane and node, not one for each pair.
+    """
+    counts = lanes_apart.groupBy("node").agg(*(
+        F.sum(F.getbit("others", F.lit(i))).alias(f"n{i}") for i in range(CLASSES)))
+    bits = [F.when(F.col(f"n{i}") >= F.col("least"), F.shiftleft(F.lit(1).cast("long"), i))
+            .otherwise(F.lit(0).cast("long")) for i in range(CLASSES)]
+    return (counts.join(sizes.select("node", _shared_at_least(F.col("size")).alias("least")), "node")
+            .select("node", reduce(Column.bitwiseOR, bits).alias("may")).filter("may != 0"))
 
 
 def _whole_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -362,7 +403,7 @@ def _row_pairs(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarr
 def _pairs_apart(members: DataFrame, n: int) -> DataFrame:
     """Node pairs that share enough lanes but no component, and may be similar by their sketches.
 
-    ``members`` has (lane, node, root, size, sketch).  Pairs are formed and
+    ``members`` has (lane, node, root, size, sketch, may).  Pairs are formed and
     compared in blocks within a task; only those that pass leave it, with the
     number of lanes they share there.
     """
@@ -374,11 +415,12 @@ def _pairs_apart(members: DataFrame, n: int) -> DataFrame:
             return pa.record_batch([pa.array(x) for x in (*pairs.T, lanes_)], names=["a", "b", "size", "lanes"])
 
         for table in _whole_lanes(batches):
-            node, root, size = (table.column(c).to_numpy() for c in ("node", "root", "size"))
+            node, root, size, may_link = (table.column(c).to_numpy() for c in ("node", "root", "size", "may"))
             bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
             for x, y in _row_pairs(*_runs(table.column("lane").to_numpy())):
                 large = np.maximum(size[x], size[y])
-                may = (root[x] != root[y]) & (100 * np.minimum(size[x], size[y]) >= MIN_SIMILARITY * large)
+                may = (may_link[x] & _bit(root[y]) != 0) & (may_link[y] & _bit(root[x]) != 0)
+                may &= (root[x] != root[y]) & (100 * np.minimum(size[x], size[y]) >= MIN_SIMILARITY * large)
                 x, y, large = x[may], y[may], large[may]
                 near = 7 * np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1, dtype=np.int64) <= size[x] + size[y]
                 x, y = node[x[near]], node[y[near]]
@@ -389,7 +431,7 @@ def _pairs_apart(members: DataFrame, n: int) -> DataFrame:
                     seen, held = [], 0
         yield counted()
 
-    return (members.select("lane", "node", "root", "size", "sketch").repartition(n, "lane")
+    return (members.select("lane", "node", "root", "size", "sketch", "may").repartition(n, "lane")
             .sortWithinPartitions("lane").mapInArrow(compare, "a long, b long, size long, lanes long")
             .groupBy("a", "b", "size").agg(F.sum("lanes").alias("lanes"))
             .filter(F.col("lanes") >= _shared_at_least(F.col("size"))).select("a", "b"))
@@ -439,7 +481,10 @@ def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     # Then whatever shares a lane but lies apart.
     placed = (sets.join(_few(hubs), "node", "left").withColumn("hub", F.coalesce("hub", "node"))
               .join(_few(roots), "node", "left").withColumn("root", F.coalesce("root", "node")))
-    members = _lanes_apart(placed, common, n).join(placed.select("node", "root", "size", "sketch"), "node")
+    apart = materialize(_lanes_apart(placed, common, n))
+    may = materialize(_may_link(apart, placed.select("node", "size")))
+    members = (apart.select("lane", "node").join(_few(may), "node")
+               .join(placed.select("node", "root", "size", "sketch"), "node"))
     pairs = materialize(_pairs_apart(members, n))
     release_finished(docs.sparkSession)
     more = materialize(_verified(pairs, sets, n))
