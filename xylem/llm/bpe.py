@@ -33,6 +33,8 @@ CUT = re.compile(r" (?=\S)")
 OTHER_SPACE = re.compile(r" \s")
 #: Cuttings remembered within a worker before its memory starts anew.
 MAX_KNOWN = 1_000_000
+#: Bytes of text that are encoded at once; their cuttings and pairs take many times as much memory.
+ENCODED_TOGETHER = 4_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -192,7 +194,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(tokenizer)
-        for batch in merged(batches, text):
+        for batch in merged(batches, text, ENCODED_TOGETHER):
             found = list(bpe.encode_batch([t or "" for t in batch.column(text).to_pylist()]))
             yield pa.record_batch([*batch.columns, pa.array(found, pa.binary())], names=[*kept, ids])
 
