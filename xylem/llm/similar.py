@@ -106,13 +106,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """(id, n_shingles, node) of each row of (id, text)."""
+    """(id, version, n_shingles, node) of each row of (id, version, text)."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches):
-            yield pa.record_batch([batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([node_of(s) for s in sets], pa.int64())], names=["id", "n_shingles", "node"])
+            yield pa.record_batch([batch.column("id"), batch.column("version"), pa.array([len(s) for s in sets], pa.int64()),
+                                   pa.array([node_of(s) for s in sets], pa.int64())],
+                                  names=["id", "version", "n_shingles", "node"])
 
-    return docs.mapInArrow(measure, "id long, n_shingles long, node long")
+    return docs.mapInArrow(measure, "id long, version long, n_shingles long, node long")
 
 
 def common_lanes(docs: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
@@ -450,17 +451,18 @@ def _with_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             .mapInArrow(collect, "node long, size long, sketch binary, shingles binary").filter("size > 0"))
 
 
-def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Documents joined into groups by links of similarity, over any number of steps.
+def _address(text: str) -> tuple[Column, Column]:
+    """A row's id, NULL after all others, and its text's hash, which tells rows with a repeated id apart."""
+    return (F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
 
-    Returns one row per row of ``docs``: doc_id, n_shingles (size of its
-    set) and component_id, the smallest doc_id of its group.  NULL and empty
-    texts have no shingles and are alone.  A NULL doc_id comes after all others.
-    """
+
+def _rooted(docs: DataFrame, text: str) -> DataFrame:
+    """(id, version, n_shingles, root) of each row of ``docs``: its address, and the node that stands for its group."""
     n = shuffle_partitions(docs.sparkSession)
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-                       F.coalesce(F.col(text), F.lit("")).alias("text"))
-    own = materialize(shingle_sets(rows))
+    id_, version = _address(text)
+    rows = docs.select(id_.alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    own = materialize(shingle_sets(docs.select(
+        id_.alias("id"), version.alias("version"), F.coalesce(F.col(text), F.lit("")).alias("text"))))
     nodes = own.filter("n_shingles > 0").groupBy("node").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("size"))
 
@@ -490,7 +492,18 @@ def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     more = materialize(_verified(pairs, sets, n))
     roots = connected(links.unionByName(more))
 
-    grouped = own.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return own.join(roots, "node", "left").select(
+        "id", "version", "n_shingles", F.coalesce("root", "node").alias("root"))
+
+
+def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Documents joined into groups by links of similarity, over any number of steps.
+
+    Returns one row per row of ``docs``: doc_id, n_shingles (size of its
+    set) and component_id, the smallest doc_id of its group.  NULL and empty
+    texts have no shingles and are alone.  A NULL doc_id comes after all others.
+    """
+    grouped = _rooted(docs, text)
     first = grouped.filter("n_shingles > 0").groupBy("root").agg(F.min("id").alias("first"))
     return grouped.join(first, "root", "left").select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_shingles",
@@ -499,12 +512,24 @@ def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def one_per_group(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with only the first document, by doc_id, of each group of similar ones.
+    """``docs`` with only the first row, by doc_id, of each group of similar texts.
 
-    Documents without words all stay.  Rows that share a doc_id count as one
-    document and stay or go together.
+    Each row is judged by its own text, whether its doc_id is NULL, repeated or
+    neither.  A NULL doc_id comes after all others, and rows with one doc_id are ordered by
+    their texts' hashes.  Documents without words all stay.
     """
-    name = free_name(docs, "gone")
-    gone = (similar_groups(docs, text).filter("n_shingles > 0 and not doc_id <=> component_id")
-            .select(F.col("doc_id").alias(name)).distinct())
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
+    grouped = _rooted(docs, text).filter("n_shingles > 0")
+    first = grouped.groupBy("root").agg(F.min(F.struct("id", "version")).alias("first"))
+    listed = materialize(
+        grouped.groupBy("root", "id", "version").agg(F.count(F.lit(1)).alias("n")).join(first, "root")
+        .select("id", "version", (F.struct("id", "version") == F.col("first")).alias("stays"), "n")
+        .filter("not stays or n > 1").select("id", "version", "stays"))
+    id_, version = free_name(docs, "listed_id"), free_name(docs, "listed_version")
+    here = [a == F.col(b) for a, b in zip(_address(text), (id_, version), strict=True)]
+    once = docs.join(_few(listed.select(F.col("id").alias(id_), F.col("version").alias(version))), here, "left_anti")
+    # Of equal rows that are first in their group, one stays.
+    equal = docs.join(_few(listed.filter("stays").select(F.col("id").alias(id_), F.col("version").alias(version))),
+                      here, "left_semi")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return once.unionByName(equal.groupBy(*[a.alias(b) for a, b in zip(_address(text), (id_, version), strict=True)])
+                            .agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*"))
