@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from xylem.llm import bpe, lines, mixing, quality, similar
 from xylem.llm.common import read_documents
-from xylem.llm.jobs import mixing_levels
+from xylem.llm.jobs import WEIGHTS, mixing_levels
 from xylem.session import scratch_path
 
-#: Share of the deduplicated tokens that the mixture keeps.
-MIX_SHARE = 0.9
+#: Times that a document of a small source may come in the mixture.
+MAX_EPOCHS = 4
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +36,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents mixed evenly over domains, languages and sources.
+    """Documents mixed to the target weights of domains, languages and sources.
 
-    No document is repeated, so only branches with more than their share
-    lose any, and the budget leaves most of those too.
+    Small branches reach their share by repeated documents, as far as
+    ``MAX_EPOCHS`` allows; no document is left out.
     """
-    return mixing.mix(docs, mixing_levels(), {}, budget_share=MIX_SHARE, max_epochs=1, seed=17).select(*docs.columns)
+    return mixing.mix(docs, mixing_levels(), WEIGHTS, budget_share=None, max_epochs=MAX_EPOCHS, seed=17).select(
+        *docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,13 +66,29 @@ def budgets(supply: Mapping[Path, int], weights: Mapping[Path, float], total: fl
     return out
 
 
-def mix(docs: DataFrame, levels: dict[str, Column], weights: Mapping[Path, float], budget_share: float = 1.0,
+def least_whole(supply: Mapping[Path, int], weights: Mapping[Path, float], max_epochs: int) -> int:
+    """The least budget from which each leaf gets all its tokens at least once.
+
+    Leaves of weight 0 don't count.  With this budget small leaves are repeated to
+    reach their share, and large ones lose nothing.
+    """
+    most = max_epochs * sum(supply.values())
+    wanted = {leaf: supply[leaf] for leaf, n in budgets(supply, weights, most, max_epochs).items() if n}
+    low, high = 0, most
+    while low < high:
+        middle = (low + high) // 2
+        given = budgets(supply, weights, middle, max_epochs)
+        low, high = (low, middle) if all(given[x] >= n for x, n in wanted.items()) else (middle + 1, high)
+    return high
+
+
+def mix(docs: DataFrame, levels: dict[str, Column], weights: Mapping[Path, float], budget_share: float | None = 1.0,
         max_epochs: int = 1, seed: int = 0, text: str = "text") -> DataFrame:
     """``docs`` mixed to ``weights``, with the tree's levels, ``epoch``, ``n_tokens`` and ``taken_tokens``.
 
     ``levels`` names the tree's levels from the root and gives each as an
     expression over ``docs``; ``budget_share`` is the budget as a share of
-    all tokens, which are words here.  A document comes once for each epoch that
+    all tokens, which are words here, or None for the least budget that leaves no document out.  A document comes once for each epoch that
     takes it.  ``taken_tokens`` is less than ``n_tokens`` only for the document at
     which a leaf's budget ends.  NULL levels form branches of their own; texts without
     words, or NULL, take nothing from a budget and come with every full or begun epoch whose
@@ -91,7 +107,12 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: Mapping[Path, float
     small = rows.select(*path, "n_tokens", key)
     supply = {tuple(r[n] for n in path): r["n"] for r in
               small.groupBy(*path).agg(F.sum("n_tokens").alias("n")).collect()}  # one row per leaf
-    given = budgets(supply, weights, budget_share * sum(supply.values()), max_epochs)
+    if budget_share is None:
+        supply = {leaf: max(n, 1) for leaf, n in supply.items()}  # so that a leaf of texts without words comes too
+        total = least_whole(supply, weights, max_epochs)
+    else:
+        total = budget_share * sum(supply.values())
+    given = budgets(supply, weights, total, max_epochs)
     plan = [(*leaf, given[leaf] // max(n, 1), given[leaf] % max(n, 1)) for leaf, n in supply.items()]
     schema = ", ".join([*(f"`{n}` string" for n in path), "full long", "rest long"])
     leaves = docs.sparkSession.createDataFrame(plan, schema)
