@@ -1,9 +1,10 @@
 """Licence scans with a positional index of rare words.
 
-A template is a known licence phrase.  Its rarest words in the corpus are
-its anchors; where anchors stand in a text at the distances they have in
+A template is a known licence phrase.  The rarest words in the corpus of its
+first mandatory phrase are its anchors; where they stand in a text at the distances they have in
 the template, the template is laid over the text and compared word by word.
-It counts only if its mandatory phrases stand there exactly.
+It counts if its first mandatory phrase stands there exactly and the others
+stand near their places; all other words may differ and only set the score.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from xylem.llm.arrow import pieces
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+").findall
 #: Rare words of a template that are looked up.
 ANCHORS = 3
-#: Share of a template's words that must stand in place.
-MIN_OVERLAP = 0.75
+#: Words by which a further mandatory phrase may be off its place: notices add and leave out words.
+MAX_SHIFT = 8
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ NOTICES = (
              ("redistribution and use", "source and binary forms")),
     Template("mpl", "subject to the terms of the mozilla public license", ("mozilla public license",)),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without "
-                    "fee is hereby granted", ("permission to use copy modify",)),
+                    "fee is hereby granted", ("permission to use copy modify", "with or without fee")),
     Template("cc0", "to the extent possible under law the author has waived all copyright and related or "
                     "neighboring rights", ("waived all copyright",)),
 )
@@ -67,26 +68,27 @@ class Index:
     templates: tuple[Template, ...]
     words: list[list[bytes]] = field(default_factory=list)
     fixed: list[list[tuple[int, bytes]]] = field(default_factory=list)
+    near: list[list[tuple[int, list[bytes]]]] = field(default_factory=list)
     anchors: dict[bytes, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
     needed: list[int] = field(default_factory=list)
 
 
 def build_index(templates: tuple[Template, ...], idf: dict[bytes, float]) -> Index:
-    """Anchor each template at its words of highest ``idf``; mandatory words come first.
+    """Anchor each template at the words of highest ``idf`` of its first mandatory phrase.
 
-    A mandatory word is in every true match, so one of them is always an anchor and
-    no match can be missed.
+    These words are in every true match, so no match can be missed.
     """
     index = Index(templates)
     for number, template in enumerate(templates):
         words = template.phrase.encode().split()
-        fixed = []
+        parts = []
         for phrase in template.mandatory:
             part = phrase.encode().split()
-            at = next(i for i in range(len(words)) if words[i:i + len(part)] == part)
-            fixed += [(at + i, w) for i, w in enumerate(part)]
+            parts.append((next(i for i in range(len(words)) if words[i:i + len(part)] == part), part))
+        fixed = [(at + i, w) for at, part in parts[:1] for i, w in enumerate(part)]
         index.words.append(words)
         index.fixed.append(fixed)
+        index.near.append(parts[1:])
         rare = sorted(fixed, key=lambda x: (-idf.get(x[1], math.inf), x[0]))[:ANCHORS]
         for place, word in rare:
             index.anchors[word].append((number, place))
@@ -94,6 +96,11 @@ def build_index(templates: tuple[Template, ...], idf: dict[bytes, float]) -> Ind
     return index
 
 
+def _stands_near(words: list[bytes], at: int, part: list[bytes]) -> bool:
+    """Whether ``part`` stands in ``words`` at most ``MAX_SHIFT`` words from ``at``."""
+    return any(words[i:i + len(part)] == part for i in range(max(0, at - MAX_SHIFT), at + MAX_SHIFT + 1))
+
+
 def find(index: Index, words: list[bytes]) -> list[tuple[int, int, float]]:
     """Matches as (start, template number, share of its words in place), by start."""
     anchors = index.anchors
@@ -105,11 +112,11 @@ def find(index: Index, words: list[bytes]) -> list[tuple[int, int, float]]:
     for (start, number), n in votes.items():
         # A notice may begin before the text does; its mandatory words can't.
         if n == index.needed[number] and all(
-                0 <= start + i < len(words) and words[start + i] == w for i, w in index.fixed[number]):
+                0 <= start + i < len(words) and words[start + i] == w for i, w in index.fixed[number]) and all(
+                _stands_near(words, start + i, part) for i, part in index.near[number]):
             template = index.words[number]
             same = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(template))
-            if same >= MIN_OVERLAP * len(template):
-                out.append((start, number, same / len(template)))
+            out.append((start, number, same / len(template)))
     return sorted(out)
 
 
@@ -145,7 +152,7 @@ def scan_licences(docs: DataFrame, text: str = "text", base: tuple[Template, ...
     Returns doc_id, n_words, n_base (places of ``base`` phrases), first_word
     and last_word (the least and greatest start of these, NULL if none),
     base_labels and labels (distinct, sorted, comma-joined; the latter with
-    the notices), and score, the best share of a template found in place.
+    the notices), and score, the best share of a found template's words in place.
     NULL and empty texts have no words and score 0; repeated rows get a row each.
     """
     templates = (*base, *notices)
