@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xylem.llm import bpe, fingerprints, licences, lines, mixing, quality, secret_scan, shards, similar
+from xylem.llm import bpe, fingerprints, lexical, licences, lines, mixing, quality, repeats, secret_scan, shards, similar
 from xylem.llm.common import read_documents
 from xylem.session import materialize, scratch_path
 
@@ -89,3 +89,16 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, base), F.sha2(secret_scan.spans_text(
         F.filter("found", lambda s: s["kind"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
         secret_scan.spans_text(F.col("found")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when passages of 100 bytes or more stay only where they come first."""
+    left = repeats.without_repeats(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return left.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def lexical_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return lexical.best_documents(items, read_documents(spark, tables_dir))
