@@ -146,25 +146,70 @@ def test_run_summary_counts(spark, folder):
 
 def test_run_extraction_writes_every_output(spark, scratch_dir):
     from xylem.operators.runs import run_extraction
+    from xylem.sources.sinks import latest_version
     from xylem.sources.tables import read_table
     d = table_dir("sf0.001")
-    out = f"{scratch_dir}/run"
     manifest, docs = read_table(spark, d, "file_manifest"), read_table(spark, d, "ring_docs")
-    first = run_extraction(manifest, docs, out).collect()
+    out = run_extraction(manifest, docs, f"{scratch_dir}/run")
     meas, _ = extraction(rows_of("sf0.001", "file_manifest"), rows_of("sf0.001", "ring_docs"))
-    assert_same_rows(first, meas, "run_extraction")
     chunks = spark.read.parquet(f"{out}/chunks")
-    assert chunks.count() == len(meas)
+    assert_same_rows(chunks.drop("chunk").collect(), meas, "run_extraction")
     assert {r["chunk"] for r in chunks.select("chunk").distinct().collect()} <= {0}
     combined = spark.read.option("header", True).csv(f"{out}/combined")
     assert combined.count() == len(meas)
     summary = spark.read.json(f"{out}/summary")
     assert summary.collect()[0]["total_measurements"] == len(meas)
-    assert "validation_settings" in summary.columns
+    assert {"validation_settings", "top_species", "chunk_list", "failed_parse"} <= set(summary.columns)
     assert spark.read.option("header", True).csv(f"{out}/sample").count() == min(50000, len(meas))
-    # a second run over the same inputs overwrites with the same outputs
-    run_extraction(manifest, docs, out)
-    assert spark.read.parquet(f"{out}/chunks").count() == len(meas)
+    # a second run over the same inputs takes the place of the first with the same outputs
+    again = run_extraction(manifest, docs, f"{scratch_dir}/run")
+    assert again != out and again.endswith(f"version={latest_version(spark, f'{scratch_dir}/run')}")
+    for name in ("combined", "sites", "sample"):
+        read = [sorted(map(str, spark.read.csv(f"{folder}/{name}").collect())) for folder in (out, again)]
+        assert read[0] == read[1]
+    assert_same_rows(spark.read.parquet(f"{again}/chunks").drop("chunk").collect(), meas, "second run")
+
+
+@pytest.mark.parametrize(("folder", "size"), [("sf0.001", 3), ("odd", 2), ("sf0.01", 50)])
+def test_outputs_of_a_run_read_back(spark, scratch_dir, folder, size):
+    from xylem.operators import runs
+    from xylem.sources.tables import read_table
+    d = table_dir(folder)
+    manifest, docs = rows_of(folder, "file_manifest"), rows_of(folder, "ring_docs")
+    order = sorted(manifest, key=lambda m: (m["root"], m["filename"], m["path"]))
+    per_file = [rows for m in order if (rows := extraction([m], docs)[0])]
+    want = [("chunk", i // size, sum(map(len, part)), len({r[13] for rows in part for r in rows}), sum(r[2] for rows in part for r in rows))
+            for i in range(0, len(per_file), size) for part in [per_file[i:i + size]]]
+    every = [r for rows in per_file for r in rows]
+    want += [("combined", None, len(every), len({r[13] for r in every}), sum(r[2] for r in every) if every else None),
+             ("sites", None, archive.build_site_lookup(spark, d).count(), None, None),
+             ("sample", None, min(40, len(every)), None, None), ("summary", None, len(every), None, None)]
+    run = runs.run_extraction(read_table(spark, d, "file_manifest"), read_table(spark, d, "ring_docs"), scratch_dir,
+                              chunk_files=size, sample_size=40)
+    assert_same_rows(runs.account_for_outputs(spark, run).collect(), want, "run_extraction")
+
+
+def test_accounts_read_each_usable_file_once(spark):
+    from pyspark.sql import functions as F
+    from xylem.operators import extract, runs
+    from xylem.sources.tables import read_table
+    manifest = read_table(spark, table_dir("sf0.001"), "file_manifest")
+    docs = read_table(spark, table_dir("sf0.001"), "ring_docs")
+    usable = extract.pair_with_docs(extract.usable_manifest(manifest), docs).where("doc_path IS NOT NULL")
+    files, listed = usable.select("doc_path").distinct().count(), usable.count()
+    for job, expected in ((extract.file_parse_stats, files), (runs.skipped_files_report, files), (runs.run_summary, listed)):
+        reads = spark.sparkContext.accumulator(0)
+
+        def content(raw, reads=reads):
+            reads.add(1)
+            return raw
+
+        # The content is read where it is asked for, as a file would be.
+        counted = docs.withColumn("content", F.udf(content, "binary").asNondeterministic()("content"))
+        job(manifest, counted).collect()
+        assert files <= reads.value <= max(expected, docs.count()), job.__name__
+    plan = extract.file_parse_stats(manifest, docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("content:binary") == 1
 
 
 def test_lookup_and_summary_exports(spark, scratch_dir):

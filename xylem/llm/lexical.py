@@ -210,7 +210,7 @@ def best_documents(items: DataFrame, docs: DataFrame, k: int = 10, text: str = "
             continue
         ids = [r["item_id"] for r in part]
         # The kth best of any documents is a score that the kth best of all documents reaches.
-        first = _search(rows.sample(min(1.0, FIRST_DOCS / figures[0]), seed=5).coalesce(1), queries, ids, id_type, figures, k,
+        first = _search(rows.sample(min(1.0, FIRST_DOCS / figures[0]), seed=5).repartition(1), queries, ids, id_type, figures, k,
                         np.zeros(len(ids)))
         weakest = np.zeros(len(ids))
         for r in first.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least")).collect():

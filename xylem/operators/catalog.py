@@ -9,7 +9,7 @@ fields are regular expressions over each file's text.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from xylem.functions.numeric import coalesce_midpoint, header_float
@@ -309,11 +309,16 @@ def sort_manifest(manifest: DataFrame) -> DataFrame:
     return ranked.select("pos", *manifest.columns)
 
 
+def in_extraction_box(lat_range=(40.0, 85.0), lon_range=(-145.0, -50.0)) -> Column:
+    """Whether a manifest row has coordinates, and within the box."""
+    return (F.col("lat").isNotNull() & F.col("lon").isNotNull()
+            & F.col("lat").between(*lat_range) & F.col("lon").between(*lon_range))
+
+
 def filter_usable_manifest(manifest: DataFrame, statuses=("success",),
                            lat_range=(40.0, 85.0), lon_range=(-145.0, -50.0)) -> DataFrame:
     """Rows eligible for extraction: accepted status and coordinates in the box."""
-    cond = (F.col("lat").isNotNull() & F.col("lon").isNotNull()
-            & F.col("lat").between(*lat_range) & F.col("lon").between(*lon_range))
+    cond = in_extraction_box(lat_range, lon_range)
     if "download_status" in manifest.columns and statuses is not None:
         cond = cond & F.col("download_status").isin(*statuses)
     return manifest.where(cond)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xylem.operators import catalog, extract, runs, sites
+from xylem.operators.relational import combine
+from xylem.session import scratch_path
 from xylem.sources.tables import read_table
 from xylem.sources.text import scan_text_corpus as _scan
 
@@ -135,6 +137,16 @@ def skipped_files_report(spark: SparkSession, d: str) -> DataFrame:
     return runs.skipped_files_report(_t(spark, d, "file_manifest"), _t(spark, d, "ring_docs"))
 
 
+def run_extraction(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole extraction and account for each output, read back from its folder.
+
+    Without ``out_dir`` the outputs go to a new folder under ``spark.checkpoint.dir``.
+    """
+    folder = runs.run_extraction(_t(spark, d, "file_manifest"), _t(spark, d, "ring_docs"),
+                                 out_dir or scratch_path(spark, "extraction-run"))
+    return runs.account_for_outputs(spark, folder)
+
+
 def attach_site_metadata(spark: SparkSession, d: str) -> DataFrame:
     manifest, docs = _t(spark, d, "file_manifest"), _t(spark, d, "ring_docs")
     paired = extract.pair_with_docs(extract.usable_manifest(manifest), docs)
@@ -148,7 +160,7 @@ def attach_site_metadata(spark: SparkSession, d: str) -> DataFrame:
 
 def combine_measurement_chunks(spark: SparkSession, d: str) -> DataFrame:
     m = extract.extract_measurements(_t(spark, d, "file_manifest"), _t(spark, d, "ring_docs"))
-    out = runs.combine(_t(spark, d, "ring_widths"), m)
+    out = combine(_t(spark, d, "ring_widths"), m)
     return out.select("filename", "year", "tree_id", "ring_width_mm", "site_code")
 
 

@@ -47,6 +47,18 @@ def latest_version(spark, path: str) -> int | None:
     return max((v for v, committed in table_versions(spark, path).items() if committed), default=None)
 
 
+def new_version(spark, path: str) -> int:
+    """The number of the next ``version=N`` folder under ``path``, past a stopped write's folder too."""
+    return max(table_versions(spark, path), default=-1) + 1
+
+
+def commit_version(spark, path: str, version: int) -> None:
+    """Mark a version that took several writes as complete."""
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version={version}/_SUCCESS")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, False).close()
+
+
 def write_table_version(df: DataFrame, path: str) -> int:
     """Replace a table by writing its next version; returns the version number.
 
@@ -59,7 +71,7 @@ def write_table_version(df: DataFrame, path: str) -> int:
     """
     from xylem.session import materialize
     spark = df.sparkSession
-    nxt = max(table_versions(spark, path), default=-1) + 1  # past a stopped write's folder too
+    nxt = new_version(spark, path)
     materialize(df).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={nxt}")
     return nxt
 

@@ -32,7 +32,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     With a schema, columns are matched by name and cast; text that does not
     parse becomes NULL instead of failing the job.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     from pyspark.sql import functions as F
