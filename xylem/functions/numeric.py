@@ -27,3 +27,16 @@ def clean_elevation(value: Column) -> Column:
 def coalesce_midpoint(a: Column, b: Column) -> Column:
     """Mean of two bounds when both exist, else whichever exists."""
     return F.coalesce((a + b) / 2.0, a, b)
+
+
+def correlation(x: str, y: str, least: int) -> Column:
+    """Pearson correlation over rows that have both values, an aggregate.
+
+    NULL with under ``least`` such rows or where a side is constant, for which
+    Spark's own ``corr`` fails in ANSI mode.
+    """
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    sides = [F.when(both, F.col(c)) for c in (x, y)]
+    varies = [F.max(c) > F.min(c) for c in sides]
+    return F.when((F.count_if(both) >= least) & varies[0] & varies[1],
+                  F.try_divide(F.covar_pop(x, y), F.stddev_pop(sides[0]) * F.stddev_pop(sides[1])))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from xylem.functions.numeric import correlation
 from xylem.operators.profile import valid_rows
 
 INDICATORS = ["gdd_sum_c", "pr_sum_mm", "t2m_mean_c"]
@@ -52,11 +53,7 @@ def growth_climate_correlation(meas: DataFrame, sites: DataFrame,
     long = j.select("site_id", "mean_width", pairs.alias("p")).select(
         "site_id", "p.indicator", "p.x", F.col("mean_width").alias("y"))
     long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    g = long.groupBy("site_id", "indicator").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r0"),
-        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    ok = (F.col("n") >= min_n) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return g.select("site_id", "indicator", "n", F.when(ok, F.col("r0")).alias("r"))
+    return long.groupBy("site_id", "indicator").agg(F.count(F.lit(1)).alias("n"), correlation("x", "y", min_n).alias("r"))
 
 
 def growth_gdd_regression(meas: DataFrame, sites: DataFrame, climate: DataFrame,

@@ -9,7 +9,7 @@ have no statement; their tests use hand-built inputs instead.
 
 from __future__ import annotations
 
-from xylem.plans import archive, climate, cores, measurements, sites
+from xylem.plans import archive, chronologies, climate, cores, measurements, sites
 
 
 def statements() -> dict[str, str]:
@@ -23,6 +23,10 @@ def statements() -> dict[str, str]:
         "add_time_columns": climate.HOURLY_TIME_COLUMNS_SQL,
         "deaccumulated_precip": climate.DEACCUMULATED_PRECIP_SQL,
         "monthly_climate": climate.MONTHLY_SITE_CLIMATE_SQL,
+        "site_index_chronology": chronologies.RING_INDEX_CHRONOLOGY_SQL,
+        "chronology_signal": chronologies.COMMON_SIGNAL_SQL,
+        "monthly_growth_response": chronologies.MONTHLY_RESPONSE_SQL,
+        "crossdate_cores": chronologies.CORE_DATING_SQL,
         "join_core_metadata": cores.CORE_ROWS_WITH_METADATA_SQL,
         "find_gaps": cores.CORE_GAPS_SQL,
         "series_lengths": cores.CORE_SERIES_LENGTHS_SQL,
