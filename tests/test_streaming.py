@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
+import pyarrow.compute
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -49,8 +50,32 @@ def test_incremental_extraction_survives_restart(spark, scratch_dir):
     want = extract_measurements(manifest, read_table(spark, d, "ring_docs")).select(
         "year", "tree_id", "ring_width_mm", "site_code", "units", "filename")
     assert_same_rows(got.collect(), want.collect(), "incremental_extraction")
-    reasons = {r["reason"] for r in extraction.read_quarantine(spark, out).collect()}
-    assert reasons <= {"no_header", "no_valid_cells"}
+    quarantined = {r["path"]: r["reason"] for r in extraction.read_quarantine(spark, out).collect()}
+    assert set(quarantined.values()) <= {"no_header", "no_valid_cells", "not_catalogued", "other_path"}
+    # every arrived file either gives rows or has a reason
+    names = {r["filename"] for r in want.select("filename").distinct().collect()}
+    giving = {}
+    for path, name in zip(docs["path"].to_pylist(), docs["filename"].to_pylist()):
+        if name in names:
+            giving[name] = min(path, giving.get(name, path))
+    assert set(quarantined) == set(docs["path"].to_pylist()) - set(giving.values())
+    assert spark.read.parquet(f"{out}/ledger").count() == n
+
+
+def test_unreadable_smallest_path_counts(spark, scratch_dir):
+    """A file without measurements under the smallest path keeps its larger namesakes out, as in the batch job."""
+    d = table_dir("sf0.01")
+    manifest, docs = read_table(spark, d, "file_manifest"), pq.read_table(f"{d}/ring_docs.parquet")
+    name = extract_measurements(manifest, read_table(spark, d, "ring_docs")).select("filename").first()[0]
+    good = docs.filter(pa.compute.equal(docs["filename"], name)).slice(0, 1).to_pylist()[0]
+    rows = [good, good, {**good, "path": "!" + good["path"], "content": b"no measurements"}]  # made up for the test
+    src = f"{scratch_dir}/arrivals"
+    for i, part in enumerate([rows[:2], rows[2:]]):
+        table = pa.Table.from_pylist(part, docs.schema)
+        _write_parts(table, src, [list(range(len(part)))], f"p{i}")
+    got = extraction.incremental_extraction(spark, src, manifest, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", max_files_per_trigger=1)
+    assert got.isEmpty()
+    assert {r["reason"] for r in extraction.read_quarantine(spark, f"{scratch_dir}/out").collect()} == {"no_header", "other_path"}
 
 
 def test_stream_monthly_climate_takes_late_rows(spark, scratch_dir):

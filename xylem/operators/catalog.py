@@ -247,8 +247,8 @@ def build_manifest(docs: DataFrame) -> DataFrame:
 
 
 def latest_transfer(transfers: DataFrame) -> DataFrame:
-    """The last download attempt per filename (latest finish, then highest attempt)."""
-    last = F.max_by(F.struct("ok", "bytes"), F.struct("finished_at", "attempt"))
+    """The last download attempt per filename (latest finish, then highest attempt, then a success)."""
+    last = F.max_by(F.struct("ok", "bytes"), F.struct("finished_at", "attempt", "ok"))
     return (transfers.groupBy("filename").agg(last.alias("t"))
             .select("filename", F.col("t.ok").alias("ok"), F.col("t.bytes").alias("bytes")))
 

@@ -330,6 +330,24 @@ def deaccumulated_precip(grid: DataFrame) -> DataFrame:
         F.count_if(F.col("amount").isNull()).alias("n_null"))
 
 
+def hourly_site_climate(grid: DataFrame, sites: DataFrame, bands=("temperature_2m", "total_precipitation"),
+                        spec: GridSpec = DEFAULT_GRID, broadcast_limit: int = BROADCAST_CELL_LIMIT) -> DataFrame:
+    """Every reading of each site's cell, stamped with hour, day of year, text date and epoch milliseconds.
+
+    A site covers one cell, which has one reading an hour, so the reading is
+    the zone's mean and nothing has to be grouped.  The sites of a cell travel as one list
+    to the grid's rows, which stay where they are; only a list of more than
+    ``broadcast_limit`` sites makes them move.  Masked readings keep their row.
+    """
+    cells = site_cells(sites, spec)
+    listed = cells.groupBy("ix", "iy").agg(F.collect_list("site_id").alias("site_ids"))
+    small = cells.count() <= broadcast_limit
+    readings = restrict_to_cells(grid.select("ix", "iy", "ts", *bands), cells).join(F.broadcast(listed) if small else listed, ["ix", "iy"])
+    return readings.select(F.explode("site_ids").alias("site_id"), "ts", *bands, F.hour("ts").alias("hour"),
+                           day_of_year0(F.col("ts")).alias("day_of_year"), F.date_format("ts", DATETIME_FORMAT).alias("datetime"),
+                           epoch_millis(F.col("ts")).alias("timestamp"))
+
+
 def select_bands(grid: DataFrame, bands: list | None = None, rename: list | None = None,
                  keys: tuple = ("ix", "iy", "ts")) -> DataFrame:
     """Keep chosen bands, in order, optionally renamed by position.

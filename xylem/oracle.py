@@ -19,6 +19,8 @@ def statements() -> dict[str, str]:
         "sample_grid_at_points": climate.GRID_AT_SITES_SQL,
         "monthly_reduce": climate.MONTHLY_MEAN_TEMPERATURE_SQL,
         "monthly_degree_days": climate.MONTHLY_DEGREE_DAYS_SQL,
+        "monthly_degree_days_daily_sum": climate.DAILY_DEGREE_DAY_SUMS_SQL,
+        "hourly_zonal_site_climate": climate.HOURLY_SITE_READINGS_SQL,
         "degree_exceedance": climate.HOURLY_EXCEEDANCE_SQL,
         "add_time_columns": climate.HOURLY_TIME_COLUMNS_SQL,
         "deaccumulated_precip": climate.DEACCUMULATED_PRECIP_SQL,

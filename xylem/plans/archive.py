@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xylem.operators import catalog, extract, runs, sites
+from xylem.operators import catalog, extract, mirror, runs, sites
 from xylem.operators.relational import combine
 from xylem.session import scratch_path
+from xylem.sources import mirror as mirror_files
 from xylem.sources.tables import read_table
 from xylem.sources.text import scan_text_corpus as _scan
 
@@ -120,6 +121,38 @@ def extract_measurements(spark: SparkSession, d: str) -> DataFrame:
     return extract.extract_measurements(_t(spark, d, "file_manifest"), _t(spark, d, "ring_docs"))
 
 
+def extraction_with_cell_markers(spark: SparkSession, d: str) -> DataFrame:
+    """Measurements with units from whole-cell end markers only, and each tree on its own column."""
+    return extract.extract_measurements(_t(spark, d, "file_manifest"), _t(spark, d, "ring_docs"), markers="cells", positions="kept")
+
+
+def extraction_from_mirror(spark: SparkSession, d: str, mirror_dir: str | None = None) -> DataFrame:
+    """Lay out the stored files as a mirror folder with a catalogue CSV, and extract measurements from these alone.
+
+    Without ``mirror_dir`` they go to a new folder under ``spark.checkpoint.dir``.
+    """
+    mirror_dir = mirror_dir or scratch_path(spark, "mirror")
+    mirror_files.write_files(_t(spark, d, "ring_docs"), f"{mirror_dir}/files")
+    mirror_files.write_catalogue(_t(spark, d, "file_manifest"), f"{mirror_dir}/catalogue.csv")
+    return extract.extract_measurements(mirror_files.read_catalogue(spark, f"{mirror_dir}/catalogue.csv"),
+                                        mirror_files.read_files_below(spark, f"{mirror_dir}/files"))
+
+
+def mirror_archive(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """The whole mirroring run, from listing pages to the final catalogue, which is also written as CSV.
+
+    Without ``out_dir`` the outputs go to a new folder under ``spark.checkpoint.dir``.
+    """
+    pages = _t(spark, d, "index_pages")
+    return mirror.mirror_archive(pages, archive_roots(pages), _t(spark, d, "ring_docs"), _t(spark, d, "transfer_log"),
+                                 out_dir or scratch_path(spark, "mirror-run"))
+
+
+def catalogue_changes(spark: SparkSession, d: str) -> DataFrame:
+    """What a catalogue of the stored files changes against the earlier one."""
+    return mirror.catalogue_changes(_t(spark, d, "file_manifest"), catalog.build_manifest(_t(spark, d, "ring_docs")))
+
+
 def file_parse_stats(spark: SparkSession, d: str) -> DataFrame:
     return extract.file_parse_stats(_t(spark, d, "file_manifest"), _t(spark, d, "ring_docs"))
 

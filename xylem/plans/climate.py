@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from xylem.operators import climate, spatial
 from xylem.plans.sites import catalogue_sites
+from xylem.sources.sinks import write_table
 from xylem.sources.tables import read_table
 
 
@@ -52,6 +53,19 @@ def monthly_degree_days(spark: SparkSession, d: str) -> DataFrame:
     return climate.monthly_degree_days(_t(spark, d, "hourly_grid"))
 
 
+def monthly_degree_days_daily_sum(spark: SparkSession, d: str) -> DataFrame:
+    """Degree days proper: daily mean exceedances summed over the month."""
+    return climate.monthly_degree_days(_t(spark, d, "hourly_grid"), mode="daily_sum")
+
+
+def hourly_zonal_site_climate(spark: SparkSession, d: str, out_path: str | None = None) -> DataFrame:
+    """Hourly readings at every site with time stamps; with ``out_path``, also written as CSV."""
+    out = climate.hourly_site_climate(_t(spark, d, "hourly_grid"), _t(spark, d, "tree_sites"))
+    if out_path:
+        write_table(out, out_path)
+    return out
+
+
 def degree_exceedance(spark: SparkSession, d: str) -> DataFrame:
     return climate.degree_exceedance(_t(spark, d, "hourly_grid"))
 
@@ -195,3 +209,20 @@ FROM per_cell p
 JOIN per_base d ON d.ix = p.ix AND d.iy = p.iy AND d.ms = p.ms
 JOIN site_cells c ON c.ix = p.ix AND c.iy = p.iy
 """
+
+HOURLY_SITE_READINGS_SQL = f"""
+WITH {_SITE_CELLS_SQL}
+SELECT site_id, ts, temperature_2m, total_precipitation, CAST(hour(ts) AS INTEGER) AS hour,
+       CAST(dayofyear(ts) - 1 AS INTEGER) AS day_of_year, strftime(ts, '%Y-%m-%d %H:%M:%S') AS datetime, epoch_ms(ts) AS timestamp
+FROM hourly_grid JOIN site_cells USING (ix, iy)
+"""
+
+DAILY_DEGREE_DAY_SUMS_SQL = """
+WITH daily AS (
+    SELECT ix, iy, ts::DATE AS day, b.base_temp, avg(greatest(temperature_2m - 273.15 - b.base_temp, 0)) AS exceedance
+    FROM hourly_grid, range(-20, 36) b(base_temp) WHERE temperature_2m IS NOT NULL GROUP BY ALL
+)
+SELECT ix, iy, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, CAST(base_temp AS INTEGER) AS base_temp,
+       sum(exceedance) AS degree_days
+FROM daily GROUP BY ALL
+"""
