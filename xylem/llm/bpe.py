@@ -31,8 +31,10 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: A space before anything but white space always begins a word, so texts can be cut there first.
 CUT = re.compile(r" (?=\S)")
 OTHER_SPACE = re.compile(r" \s")
-#: Cuttings remembered within a worker before its memory starts anew.
-MAX_KNOWN = 1_000_000
+#: Bytes of cuttings and their ids that a worker remembers before it starts anew.
+KNOWN_BYTES = 60_000_000
+#: Bytes that a remembered cutting takes besides its text and ids.
+ENTRY_BYTES = 180
 #: Bytes of text that are encoded at once; their cuttings and pairs take many times as much memory.
 ENCODED_TOGETHER = 4_000_000
 
@@ -76,6 +78,7 @@ class PairIndexBpe:
     def forget(self) -> None:
         """Drop the remembered ids of cuttings, by cutting; one at a text's start is a 1-tuple."""
         self.known: dict[str | tuple[str], bytes] = {}
+        self.held = 0
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, -1 where it never merges."""
@@ -157,14 +160,15 @@ class PairIndexBpe:
         words = list(set().union(*split))
         ids = dict(zip(words, self.encode_words([w.encode() for w in words]), strict=True))
         for cutting, found in zip(cuttings, split, strict=True):
-            self.known[cutting] = b"".join([ids[w] for w in found])
+            self.known[cutting] = packed = b"".join([ids[w] for w in found])
+            self.held += len(packed) + len(cutting if isinstance(cutting, str) else cutting[0]) + ENTRY_BYTES
         for token, i in self.special.items():
             self.known[(token,)] = np.array([i], "<u4").tobytes()
 
     def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of each text, as little-endian 32-bit integers."""
         cut = [self.cuttings(t) for t in texts]
-        if len(self.known) > MAX_KNOWN:
+        if self.held > KNOWN_BYTES:
             self.forget()
         new = set().union(*cut) - self.known.keys()
         if new:
@@ -209,13 +213,14 @@ def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
     empty; repeated rows get a row each.
     """
 
+    # In one step: two would run two Python workers in each task, each with its own vocabulary.
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(tokenizer)
         decimal = [str(i) for i in range(bpe.size)]
-        for batch in batches:
+        for batch in merged(batches, "text", ENCODED_TOGETHER):
             sizes, of_ids, of_text = [], [], []
-            for packed in batch.column("ids"):
-                ids = np.frombuffer(packed.as_buffer(), "<u4").tolist()
+            for packed in bpe.encode_batch([t or "" for t in batch.column("text").to_pylist()]):
+                ids = np.frombuffer(packed, "<u4").tolist()
                 sizes.append(len(ids))
                 of_ids.append(hashlib.sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
                 of_text.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
@@ -223,6 +228,6 @@ def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
                                    pa.array(of_text, pa.string())],
                                   names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    encoded = encode_texts(docs.select("doc_id", F.col(text).alias("text")), tokenizer).select("doc_id", "ids")
-    return encoded.mapInArrow(digests, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                                       "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(
+        digests, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+                 "n_tokens long, ids_sha256 string, decoded_sha256 string")
