@@ -1,8 +1,9 @@
 """Token shards: raw token ids with a minimal perfect hash index.
 
 A shard is a pair of files.  ``NAME.ids`` holds the ids of its documents one
-after another, as little-endian unsigned 32-bit integers.  ``NAME.npz`` holds
-the document ids in order and an index from a document to its place.
+after another, as little-endian unsigned integers of 16 bits, or of 32 where the
+vocabulary needs them.  ``NAME.npz`` holds their width, the document ids in order and
+an index from a document to its place.
 
 The index is a minimal perfect hash: keys are hashed into a bit array, those
 that meet another key go on to the next, smaller one, and a key's number is
@@ -113,6 +114,11 @@ def copies(doc: np.ndarray) -> np.ndarray:
     return index - np.maximum.accumulate(np.where(new, index, 0))
 
 
+def id_type(vocabulary: int) -> np.dtype:
+    """The narrowest type for the ids of a vocabulary."""
+    return np.dtype("<u2" if vocabulary <= 2**16 else "<u4")
+
+
 class WordEncoder:
     """A tokenizer that encodes each distinct word once.
 
@@ -125,15 +131,16 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.known: dict[str, bytes] = {"": b""}
+        self.kind = id_type(self.tokenizer.get_vocab_size())
 
     def learn(self, words: list[str], together: int = 100) -> None:
         for i in range(0, len(words), together):
             part = words[i:i + together]
             found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
+            ids = np.array(found.ids, self.kind)
             begins = np.cumsum([0, *(len(w) + 1 for w in part)])
             owner = np.searchsorted([a for a, _ in found.offsets], begins)
-            raw, cuts = ids.tobytes(), (4 * owner).tolist()
+            raw, cuts = ids.tobytes(), (ids.itemsize * owner).tolist()
             self.known.update((w, raw[a:b]) for w, a, b in zip(part, cuts[:-1], cuts[1:], strict=True))
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
@@ -163,7 +170,8 @@ def write_token_shards(docs: DataFrame, tokenizer: str, out_dir: str, text: str
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = load_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = load_encoder(tokenizer)
+        end = np.array([end_id], encoder.kind).tobytes()
         store, folder = fs.FileSystem.from_uri(out_dir)
         name, docs_seen, lengths = uuid.uuid4().hex, [], []
         stream = None
@@ -174,14 +182,14 @@ def write_token_shards(docs: DataFrame, tokenizer: str, out_dir: str, text: str
             for ids in encoder.encode_batch(batch.column("text").to_pylist()):
                 stream.write(ids)
                 stream.write(end)
-                lengths.append(len(ids) // 4 + 1)
+                lengths.append(len(ids) // len(end) + 1)
             docs_seen.append(batch.column("id").to_numpy())
         if stream is None:
             return
         stream.close()
         doc, sizes = np.concatenate(docs_seen), np.array(lengths, np.int64)
         held = io.BytesIO()
-        np.savez(held, doc=doc, **vars(ShardIndex.build(doc, copies(doc), sizes)))
+        np.savez(held, width=len(end), doc=doc, **vars(ShardIndex.build(doc, copies(doc), sizes)))
         with store.open_output_stream(f"{folder}/{name}.npz") as file:
             file.write(held.getvalue())
         yield pa.record_batch([pa.array([x]) for x in (name, int(doc[0]), int(doc[-1]), len(doc), int(sizes.sum()))],
@@ -201,18 +209,19 @@ class Shard:
         self.store, folder = fs.FileSystem.from_uri(out_dir)
         with self.store.open_input_file(f"{folder}/{name}.npz") as file:
             held = dict(np.load(io.BytesIO(file.read())))
-        self.doc = held.pop("doc")
+        self.doc, self.width = held.pop("doc"), int(held.pop("width"))
         self.index = ShardIndex(**held)
         self.ids = self.store.open_input_file(f"{folder}/{name}.ids")
 
-    def read(self, offset: int, length: int) -> bytes:
-        self.ids.seek(4 * offset)
-        return self.ids.read(4 * length)
+    def read(self, offset: int, length: int) -> np.ndarray:
+        """``length`` ids from the place ``offset`` on, as 32-bit integers."""
+        self.ids.seek(self.width * offset)
+        return np.frombuffer(self.ids.read(self.width * length), f"<u{self.width}").astype("<u4")
 
     def ids_of(self, doc_id: int, copy: int = 0) -> np.ndarray | None:
         """Token ids of a document, None if the shard doesn't hold it."""
         (offset,), (length,) = self.index.lookup(np.array([doc_id]), np.array([copy]))
-        return None if offset < 0 else np.frombuffer(self.read(int(offset), int(length)), "<u4")
+        return None if offset < 0 else self.read(int(offset), int(length))
 
 
 def read_token_shards(shards: DataFrame, out_dir: str) -> DataFrame:
