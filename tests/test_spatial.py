@@ -134,3 +134,33 @@ def test_point_in_region_nearest_and_backfill(spark, folder):
                 loc = near[sid][1]
         want_fill.append((sid, r["lat"], r["lon"], loc))
     assert_same_rows(sites.backfill_location(spark, d).collect(), want_fill, "backfill_location")
+
+
+def test_points_meet_only_their_own_tile(spark):
+    """A comb of a region, with a hole, an island and points on its edges, cut by many tiles."""
+    from xylem.operators.spatial import nearest_region, point_in_region, region_tiles
+    comb = [(0.0, 0.0), (100.0, 0.0)] + [(100.0 - 10 * i, 90.0 if i % 2 else 20.0 + i) for i in range(11)]
+    layer = [("comb", 0, [comb, [(40.0, 5.0), (60.0, 5.0), (50.0, 15.0)]]), ("comb", 1, [[(300.0, 0.0), (310.0, 0.0), (310.0, 9.0)]]),
+             ("box", 0, [[(60.0, -50.0), (160.0, -50.0), (160.0, 50.0), (60.0, 50.0)]])]
+    regions = spark.createDataFrame([(n, p, [[{"x": x, "y": y} for x, y in ring] for ring in rings]) for n, p, rings in layer],
+                                    "name string, part int, rings array<array<struct<x double, y double>>>")
+    points = [(f"{x},{y}", x * 3.5, y * 3.5) for x in range(-2, 50) for y in range(-16, 28)] + [("far", 1e6, 1e6)]
+    frame = spark.createDataFrame(points, "site_id string, x double, y double")
+    want = []
+    for key, x, y in points:
+        names = sorted({n for n, _, rings in layer if _in_part(rings, x, y)})
+        want += [(key, n) for n in names] or [(key, None)]
+    for tile in (7.0, 33.0, 20000.0):
+        assert_same_rows(point_in_region(frame, regions, tile_m=tile).collect(), want, f"tiles of {tile} m")
+    tiles = region_tiles(regions, 7.0)
+    assert tiles.where("size(edges) = 0 and corner_in").count() > 50 and tiles.agg(F.max(F.size("edges"))).first()[0] <= 4
+    near = {r["site_id"]: (r["name"], r["distance_m"]) for r in nearest_region(frame, regions, max_distance=12.0, tile_m=7.0).collect()}
+    for key, x, y in points:
+        found = min(((_seg_dist(x, y, a, b), n) for n, _, rings in layer for ring in rings for a, b in _edges(ring)))
+        assert near[key][0] == (found[1] if found[0] <= 12.0 else None), key
+
+
+def test_points_on_a_line_have_no_density(spark):
+    from xylem.operators.series import sampling_density
+    with pytest.raises(ValueError, match="one line"):
+        sampling_density(spark.createDataFrame([(1.0, 2.0), (2.0, 4.0), (3.0, 6.0)], "x double, y double"))

@@ -182,6 +182,8 @@ def sampling_density(points: DataFrame, gridsize: int = 200, cut: float = 3.0) -
     f2 = n ** (-1.0 / 3.0)
     hxx, hyy, hxy = s["vx"] * f2, s["vy"] * f2, s["cxy"] * f2
     det = hxx * hyy - hxy * hxy
+    if det <= 1e-12 * hxx * hyy:
+        raise ValueError("points on one line have no density in the plane")
     inv = (hyy / det, -hxy / det, hxx / det)
     norm = 1.0 / (n * 2 * math.pi * math.sqrt(det))
     bx, by = math.sqrt(hxx), math.sqrt(hyy)
