@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from xylem.llm.common import let
 
-LEDGER_SCHEMA = ("blob string, ran array<string>, "
-                 "found array<struct<start:int,rank:int,end:int,kind:string>>")
+#: A finding, with the id of the rule version that made it.
+SPAN = "struct<start:int,end:int,kind:string,rule:string>"
+LEDGER_SCHEMA = f"blob string, ran array<string>, found array<{SPAN}>"
+#: Matches placed in one fold: each of its steps copies what it has gathered so far.
+TOGETHER = 256
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,8 @@ def blob_id(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
-def spans(text: Column, rule: SecretRule, rank: int) -> Column:
-    """Matches of ``rule`` from left to right as (start, rank, end, kind), in code points.
+def spans(text: Column, rule: SecretRule) -> Column:
+    """Matches of ``rule`` from left to right, as ``SPAN`` in code points.
 
     Spark returns matches without their places.  Splitting at the same
     pattern gives the text between them, and the lengths of both add up.
@@ -71,20 +74,23 @@ def spans(text: Column, rule: SecretRule, rank: int) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda x: F.length(x)).alias("whole"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.value)),
                     lambda x: F.length(x)).alias("value"))
-    item = "struct<start:int,rank:int,end:int,kind:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{item}>").alias("out"))
+    none = F.array().cast(f"array<{SPAN}>")
+    length = lambda part: part["gap"] + F.coalesce(part["whole"], F.lit(0))
 
     def step(acc: Column, part: Column) -> Column:
-        begin = acc["at"] + part["gap"]
-        end = begin + F.coalesce(part["whole"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.lit(rule.kind).alias("kind")).cast(item)
-        return F.struct(end.alias("at"), F.when(
-            part["value"] >= rule.min_length, F.array_append(acc["out"], span)
-        ).otherwise(acc["out"]).alias("out"))
+        begin, end = acc["at"] + part["gap"], acc["at"] + length(part)
+        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind"), F.lit(rule.id).alias("rule")).cast(SPAN)
+        return F.struct(end.alias("at"), F.when(part["value"] >= rule.min_length, F.array_append(acc["out"], span))
+                        .otherwise(acc["out"]).alias("out"))
 
-    return F.when(F.rlike(text, pattern), F.aggregate(parts, start, step, lambda acc: acc["out"])
-                  ).otherwise(F.array().cast(f"array<{item}>"))
+    def placed(parts: Column) -> Column:
+        block = lambda k: F.slice(parts, k * TOGETHER + 1, F.lit(TOGETHER))
+        total = lambda values, of: F.aggregate(values, F.lit(0), lambda at, x: at + of(x))
+        blocks = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / TOGETHER).cast("int"))
+        return let(F.transform(blocks, lambda k: total(block(k), length)), lambda lengths: F.flatten(F.transform(lengths, lambda _, k: F.aggregate(
+            block(k), F.struct(total(F.slice(lengths, F.lit(1), k), lambda x: x).alias("at"), none.alias("out")), step, lambda acc: acc["out"]))))
+
+    return F.when(F.rlike(text, pattern), let(parts, placed)).otherwise(none)
 
 
 def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, text: str = "text",
@@ -108,23 +114,24 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, text: str = "t
         ids = F.array(*[F.lit(r.id) for r in rules])
         blobs = blobs.filter(F.size(F.array_except(ids, F.col("seen"))) > 0)
     due = [~F.array_contains("seen", r.id) for r in rules]
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+    none = F.array().cast(f"array<{SPAN}>")
     return blobs.select(
         "blob",
         F.array_compact(F.array(*[F.when(d, F.lit(r.id)) for d, r in zip(due, rules, strict=True)])).alias("ran"),
-        F.concat(*[F.when(d, spans(F.col("text"), r, i)).otherwise(none)
-                   for i, (d, r) in enumerate(zip(due, rules, strict=True))]).alias("found"))
+        F.concat(*[F.when(d, spans(F.col("text"), r)).otherwise(none) for d, r in zip(due, rules, strict=True)]).alias("found"))
 
 
 def findings_by_path(docs: DataFrame, ledger: DataFrame, key: str = "doc_id", text: str = "text",
                      rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """Every row of ``docs`` as (key, found), the ledger's findings for its text.
 
-    ``found`` is sorted by start, then by the order of ``rules``; only the
-    current versions of the rules count, and clean texts get an empty array.
+    ``found`` is sorted by start, then by the order of ``rules``; only what the
+    current versions of the rules found counts, and clean texts get an empty array.
     """
     current = F.array(*[F.lit(r.id) for r in rules])
-    hits = (ledger.filter((F.size("found") > 0) & F.arrays_overlap("ran", current))
+    ranked = F.transform(F.filter("found", lambda s: F.array_contains(current, s["rule"])), lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(current, s["rule"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
+    hits = (ledger.filter(F.size("found") > 0).select("blob", ranked.alias("found"))
             .groupBy("blob").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found")))
     return (docs.select(F.col(key), blob_id(F.col(text)).alias("blob")).join(hits, "blob", "left")
             .select(key, F.coalesce("found", F.array().cast(hits.schema["found"].dataType)).alias("found")))
