@@ -1,0 +1,30 @@
+"""Stored intermediate tables don't pile up in the checkpoint folder."""
+
+from __future__ import annotations
+
+import gc
+import os
+import time
+
+from xylem.session import checkpoint_root, materialize
+
+
+def stored(root):
+    return {os.path.join(d, f) for d, _, names in os.walk(root.removeprefix("file:")) for f in names if f.startswith("part-")}
+
+
+def test_checkpoints_go_when_nothing_uses_them(spark):
+    root = checkpoint_root(spark)
+    before = stored(root)
+    for _ in range(3):
+        table = materialize(spark.range(100, numPartitions=2))
+        assert table.count() == 100
+    assert stored(root) - before
+    del table
+    for _ in range(60):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        if not stored(root) - before:
+            return
+        time.sleep(0.5)
+    raise AssertionError("finished checkpoints are still stored")

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from xylem.functions.time import DATETIME_FORMAT, day_of_year0, epoch_millis, month_start
 from xylem.operators.spatial import point_in_region, project_points
+from xylem.session import materialize
 
 KELVIN = 273.15
 DEFAULT_BASES = list(range(-20, 36))
@@ -289,19 +290,24 @@ def zonal_region_climate(grid: DataFrame, regions: DataFrame, base: float = 5.0,
     """Monthly mean temperature and degree days averaged over each region's cells.
 
     A cell belongs to a region when its centre, projected, lies in the
-    polygon.  Time is reduced per cell first; the region mean is then over
-    cells with values.  ``n_cells`` counts the member cells with readings in
+    polygon.  Only member cells are read in full, and time is reduced per cell first;
+    the region mean is then over cells with values.  ``n_cells`` counts the member cells with readings in
     the month.
     """
-    cells = grid.select("ix", "iy").distinct()
+    box = grid.agg(*[f(c).alias(f"{c}{i}") for c in ("ix", "iy") for i, f in enumerate((F.min, F.max))]).first()
+    if box["ix0"] is None:
+        box = {"ix0": 0, "ix1": 0, "iy0": 0, "iy1": 0}
+    # All cells of the grid's extent; those without readings give no rows later.
+    cells = grid.sparkSession.range(box["iy0"], box["iy1"] + 1).select(
+        F.explode(F.sequence(F.lit(box["ix0"]), F.lit(box["ix1"]))).alias("ix"), F.col("id").cast("int").alias("iy"))
     lat, lon = spec.centre_of(F.col("ix"), F.col("iy"))
     centres = project_points(cells.select("ix", "iy", lat.alias("lat"), lon.alias("lon"))
                              .withColumn("cell", F.struct("ix", "iy")))
-    member = (point_in_region(centres, regions, key="cell").where(F.col("name").isNotNull())
-              .select(F.col("cell.ix").alias("ix"), F.col("cell.iy").alias("iy"), "name"))
+    member = materialize(point_in_region(centres, regions, key="cell").where(F.col("name").isNotNull())
+                         .select(F.col("cell.ix").alias("ix"), F.col("cell.iy").alias("iy"), "name"))
     t = celsius(F.col("temperature_2m"))
-    per_cell = grid.groupBy("ix", "iy", F.year("ts").alias("year"),
-                            F.month("ts").alias("month")).agg(
+    per_cell = restrict_to_cells(grid, member).groupBy("ix", "iy", F.year("ts").alias("year"),
+                                                       F.month("ts").alias("month")).agg(
         F.avg(t).alias("mean_temp"), F.avg(exceedance(t, base)).alias("dd"))
     z = per_cell.join(member, ["ix", "iy"])
     return z.groupBy("name", "year", "month").agg(
@@ -314,16 +320,16 @@ def deaccumulated_precip(grid: DataFrame) -> DataFrame:
 
     The 01 UTC value is that hour's amount; later hours subtract the
     previous hour of the same accumulation day; the 00 UTC value closes the
-    previous day.  The previous hour is found by an equi-join on the
-    shifted timestamp, so a missing or NULL previous reading gives a NULL
-    amount and no cell's series is ever gathered into one task.
+    previous day.  The previous hour is looked up among the at most 24 readings of
+    a cell and accumulation day, so the grid moves once; a missing or NULL previous
+    reading gives a NULL amount.
     """
-    g = grid.select("ix", "iy", "ts", "total_precipitation")
-    prev = g.select("ix", "iy", (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("ts"),
-                    F.col("total_precipitation").alias("prev_value"))
-    j = g.join(prev, ["ix", "iy", "ts"], "left")
-    amount = F.when(F.hour("ts") == 1, F.col("total_precipitation")) \
-        .otherwise(F.col("total_precipitation") - F.col("prev_value"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    day = Window.partitionBy("ix", "iy", F.to_date(F.col("ts") - hour)).orderBy("ts")
+    last = F.lag(F.struct("ts", "total_precipitation")).over(day)
+    j = grid.select("ix", "iy", "ts", "total_precipitation", last.alias("last"))
+    amount = F.when(F.hour("ts") == 1, F.col("total_precipitation")).otherwise(
+        F.col("total_precipitation") - F.when(F.col("last.ts") == F.col("ts") - hour, F.col("last.total_precipitation")))
     h = j.withColumn("amount", amount)
     return h.groupBy("ix", "iy", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
         (F.sum("amount") * 1000.0).alias("precip_mm"),
