@@ -14,7 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Stored intermediate tables go once nothing refers to them any more.
+    # Spark may delete stored intermediate tables that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
