@@ -15,8 +15,10 @@ against the sets themselves, so the result is exact up to 64-bit hash collisions
 
 Lanes that many documents share are tried last, which keeps common
 passages out of the join, and equal sets count as one node.  A group of
-near copies is first linked through one member; only nodes that stay apart
-although they share enough lanes are compared with each other.
+near copies is first linked through one member.  Groups that stay apart although
+they share enough lanes are then compared by their closest pair, again and again until
+that adds no link; only between what is still apart are all pairs formed, each in the
+first lane that its nodes share.
 """
 
 from __future__ import annotations
@@ -41,8 +43,12 @@ MIN_SIMILARITY = 75
 SAMPLE_DOCS, COMMON_IN = 5000, 10
 #: Bits of the sketch that pairs are compared by.
 SKETCH_BITS = 1024
+#: A node's least tried lanes, which go with it; NO_LANE fills them up.
+LEAST_LANES, NO_LANE = 16, 2**64 - 1
 #: Lanes that a task gathers before it sends them.
 FLUSH_LANES = 2_000_000
+#: Pairs that a task gathers before it sends them.
+FLUSH_PAIRS = 500_000
 NO_ID = 2**63 - 1
 #: Rows of ids (up to 24 bytes each) that are few enough to send to all executors.
 BROADCAST_ROWS = 1_000_000
@@ -60,6 +66,11 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _signed(value: int) -> int:
+    """An unsigned 64-bit integer as the long with the same bits."""
+    return value - 2**64 if value >= 2**63 else value
+
+
 def _bands(size: int) -> set[int]:
     """Size bands (powers of 16) of a document: its own, and that of its smallest possible partner."""
     return {(size.bit_length() - 1) // 4, ((-(-3 * size // 4)).bit_length() - 1) // 4}
@@ -89,6 +100,11 @@ def _tried(shingles: np.ndarray, band: int, common: np.ndarray, rank: np.ndarray
     return found[:size // 3 + 1 + size // 16]
 
 
+def _all_tried(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The distinct lanes that a document is joined on in any of its bands, in ascending order."""
+    return np.unique(np.concatenate([_tried(shingles, band, *common) for band in _bands(len(shingles))]))
+
+
 def _shared_at_least(size):
     """Lanes that a document of ``size`` shingles shares with any linked partner."""
     return F.floor(F.ceil(size * 0.75) / 16) + 1
@@ -206,53 +222,20 @@ def shared_lanes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int)
             .repartition(n, "part").mapInArrow(meet, "node long, lanes long"))
 
 
-def _hubs(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int) -> DataFrame:
-    """(node, hub) for the nodes of ``sets`` that share a lane: the node that heads most of its lanes.
+def _hubs(sets: DataFrame) -> DataFrame:
+    """(node, hub) for the nodes of ``sets`` that share one of their least lanes: the node that heads most of these.
 
     A lane is headed by the node that shares the largest part of its own lanes
-    (``lanes`` has their number).  Among near copies that is the text from which
+    (``lanes`` of ``tried``).  Among near copies that is the text from which
     the others were made, and most of them are similar to it even where they are
     not to each other.  Ties go to the largest node, as small ones may have been counted twice.
     """
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "shingles"):
-            found, alone = [], []
-            for packed, shared in zip(batch.column("shingles"), batch.column("lanes").to_pylist(), strict=True):
-                shingles = np.frombuffer(packed.as_buffer(), np.uint64)
-                tried = np.concatenate([_tried(shingles, band, *common) for band in _bands(len(shingles))])
-                found.append(np.unique(tried))
-                alone.append(max(0, 1000 - 1000 * shared // len(tried)))
-            sizes = [len(f) for f in found]
-            yield pa.record_batch([
-                pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(alone, np.int32), sizes)),
-                pa.array(np.repeat(batch.column("node").to_numpy(), sizes))], names=["lane", "alone", "node"])
-
-    def head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, hub, seen, held = None, 0, [], 0
-
-        def counted() -> pa.RecordBatch:
-            pairs, lanes_ = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *seen]), axis=0, return_counts=True)
-            return pa.record_batch([pa.array(x) for x in (pairs[:, 0], pairs[:, 1], lanes_)], names=["node", "hub", "lanes"])
-
-        for batch in batches:
-            lane, node = batch.column("lane").to_numpy(), batch.column("node").to_numpy()
-            if not len(lane):
-                continue
-            new = np.r_[last is None or lane[0] != last, lane[1:] != lane[:-1]]
-            start = np.maximum.accumulate(np.where(new, np.arange(len(lane)), -1))
-            hubs = np.where(start >= 0, node[start], hub)
-            last, hub = lane[-1], hubs[-1]
-            seen.append(np.stack([node, hubs], axis=1)[node != hubs])
-            held += len(seen[-1])
-            if held > FLUSH_LANES:
-                yield counted()
-                seen, held = [], 0
-        yield counted()
-
-    return (sets.select("node", "lanes", "shingles").mapInArrow(send, "lane long, alone int, node long")
-            .repartition(n, "lane").sortWithinPartitions("lane", "alone", F.desc("node"))
-            .mapInArrow(head, "node long, hub long, lanes long")
-            .groupBy("node", "hub").agg(F.sum("lanes").alias("lanes"))
+    shared = F.least(F.lit(1000), F.floor(1000 * F.col("lanes") / F.col("tried")))
+    least = sets.select("node", shared.alias("shared"), F.explode("least").alias("lane")).filter(
+        F.col("lane") != F.lit(_signed(NO_LANE)))
+    heads = least.groupBy("lane").agg(F.max(F.struct("shared", "node"))["node"].alias("hub"))
+    return (least.join(heads, "lane").filter("node != hub")
+            .groupBy("node", "hub").agg(F.count(F.lit(1)).alias("lanes"))
             .groupBy("node").agg(F.max(F.struct("lanes", "hub"))["hub"].alias("hub")))
 
 
@@ -310,7 +293,7 @@ def _lanes_apart(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int)
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "shingles"):
             sets_ = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("shingles")]
-            found = [np.unique(np.concatenate([_tried(s, band, *common) for band in _bands(len(s))])) for s in sets_]
+            found = [_all_tried(s, common) for s in sets_]
             sizes = [len(f) for f in found]
             yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), *(
                 pa.array(np.repeat(batch.column(c).to_numpy(), sizes)) for c in ("node", "root", "hub"))],
@@ -396,59 +379,90 @@ def _row_pairs(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarr
     yield two, two + 1
     for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
         for i in range(0, size, 256):
-            for j in range(i, size, 4096):
-                x, y = np.meshgrid(np.arange(i, min(i + 256, size)), np.arange(j, min(j + 4096, size)), indexing="ij")
+            for j in range(i, size, 1024):
+                x, y = np.meshgrid(np.arange(i, min(i + 256, size)), np.arange(j, min(j + 1024, size)), indexing="ij")
                 yield start + x[x < y], start + y[x < y]
 
 
-def _pairs_apart(members: DataFrame, n: int) -> DataFrame:
-    """Node pairs that share enough lanes but no component, and may be similar by their sketches.
+def _met_before(least: np.ndarray, x: np.ndarray, y: np.ndarray, lane: np.ndarray) -> np.ndarray:
+    """Whether rows ``x`` and ``y`` also share one of their least lanes below ``lane``."""
+    both = np.sort(np.concatenate([least[x], least[y]], axis=1), axis=1)
+    return ((both[:, 1:] == both[:, :-1]) & (both[:, 1:] < lane[:, None])).any(axis=1)
+
+
+def _closest(found: np.ndarray) -> np.ndarray:
+    """Of rows (root, other root, distance, a, b), the one of least distance for each pair of roots."""
+    found = found[np.lexsort(found.T[::-1])]
+    return found[np.r_[True, (found[1:, :2] != found[:-1, :2]).any(axis=1)][:len(found)]]
 
-    ``members`` has (lane, node, root, size, sketch, may).  Pairs are formed and
-    compared in blocks within a task; only those that pass leave it, with the
-    number of lanes they share there.
+
+def _pairs_apart(members: DataFrame, n: int, closest: bool) -> DataFrame:
+    """Node pairs (a, b) that share a lane but no component, and may be similar by their sketches.
+
+    ``members`` has (lane, node, root, now, size, sketch, least, may): ``may`` goes by
+    the components ``root``, ``now`` has those of today.  Pairs are formed and
+    compared in blocks within a task.  A pair leaves it only from the first lane that
+    its nodes share, as far as their least lanes tell, so hardly any comes twice.
+    With ``closest`` each pair of components gives only its closest nodes.
     """
+    names = ["one", "other", "distance", "a", "b"]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, held = [], 0
 
-        def counted() -> pa.RecordBatch:
-            pairs, lanes_ = np.unique(np.concatenate([np.zeros((0, 3), np.int64), *seen]), axis=0, return_counts=True)
-            return pa.record_batch([pa.array(x) for x in (*pairs.T, lanes_)], names=["a", "b", "size", "lanes"])
+        def gathered() -> pa.RecordBatch:
+            found = np.concatenate([np.zeros((0, 5), np.int64), *seen])
+            return pa.record_batch([pa.array(c) for c in (_closest(found) if closest else found).T], names=names)
 
         for table in _whole_lanes(batches):
-            node, root, size, may_link = (table.column(c).to_numpy() for c in ("node", "root", "size", "may"))
+            lane, node, root, now, size, may_link = (
+                table.column(c).to_numpy() for c in ("lane", "node", "root", "now", "size", "may"))
             bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
-            for x, y in _row_pairs(*_runs(table.column("lane").to_numpy())):
-                large = np.maximum(size[x], size[y])
-                may = (may_link[x] & _bit(root[y]) != 0) & (may_link[y] & _bit(root[x]) != 0)
-                may &= (root[x] != root[y]) & (100 * np.minimum(size[x], size[y]) >= MIN_SIMILARITY * large)
-                x, y, large = x[may], y[may], large[may]
-                near = 7 * np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1, dtype=np.int64) <= size[x] + size[y]
-                x, y = node[x[near]], node[y[near]]
-                seen.append(np.stack([np.minimum(x, y), np.maximum(x, y), large[near]], axis=1))
-                held += len(x)
-                if held > FLUSH_LANES:
-                    yield counted()
+            least = table.column("least").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, LEAST_LANES)
+            for x, y in _row_pairs(*_runs(lane)):
+                may = (may_link[x] & _bit(root[y]) != 0) & (may_link[y] & _bit(root[x]) != 0) & (now[x] != now[y])
+                may &= 100 * np.minimum(size[x], size[y]) >= MIN_SIMILARITY * np.maximum(size[x], size[y])
+                x, y = x[may], y[may]
+                differ = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1, dtype=np.int64)
+                near = 7 * differ <= size[x] + size[y]
+                x, y, differ = x[near], y[near], differ[near]
+                new = ~_met_before(least, x, y, lane[x].view(np.uint64))
+                x, y, differ = x[new], y[new], differ[new]
+                x, y = np.where(now[x] < now[y], x, y), np.where(now[x] < now[y], y, x)
+                found = np.stack([now[x], now[y], 10000 * differ // (size[x] + size[y]), node[x], node[y]], axis=1)
+                seen.append(_closest(found) if closest else found)
+                held += len(seen[-1])
+                if held > FLUSH_PAIRS:
+                    yield gathered()
                     seen, held = [], 0
-        yield counted()
+        yield gathered()
 
-    return (members.select("lane", "node", "root", "size", "sketch", "may").repartition(n, "lane")
-            .sortWithinPartitions("lane").mapInArrow(compare, "a long, b long, size long, lanes long")
-            .groupBy("a", "b", "size").agg(F.sum("lanes").alias("lanes"))
-            .filter(F.col("lanes") >= _shared_at_least(F.col("size"))).select("a", "b"))
+    pairs = (members.select("lane", "node", "root", "now", "size", "sketch", "least", "may").repartition(n, "lane")
+             .sortWithinPartitions("lane").mapInArrow(compare, ", ".join(f"{c} long" for c in names)))
+    if closest:
+        return pairs.groupBy("one", "other").agg(F.min(F.struct("distance", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+    return pairs.select("a", "b").distinct()
 
 
-def _with_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(node, size, sketch, shingles) of the documents whose id is in ``ids``."""
+def _with_sets(docs: DataFrame, ids: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """(node, size, tried, least, sketch, shingles) of the documents whose id is in ``ids``.
+
+    ``tried`` is the number of lanes that the node is joined on, ``least`` has the first of them.
+    """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sets in _sets(batches):
+        for _, sets in _sets(batches):
+            sets = [s for s in sets if len(s)]
+            tried = [_all_tried(s, common) for s in sets]
+            least = [np.r_[t[:LEAST_LANES], np.full(max(0, LEAST_LANES - len(t)), NO_LANE, np.uint64)].view(np.int64)
+                     for t in tried]
             yield pa.record_batch([
                 pa.array([node_of(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([len(t) for t in tried], pa.int64()), pa.array(least, pa.list_(pa.int64())),
                 pa.array([sketch(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["node", "size", "sketch", "shingles"])
+                names=["node", "size", "tried", "least", "sketch", "shingles"])
 
-    return (docs.join(_few(ids), "id", "left_semi")
-            .mapInArrow(collect, "node long, size long, sketch binary, shingles binary").filter("size > 0"))
+    return docs.join(_few(ids), "id", "left_semi").mapInArrow(
+        collect, "node long, size long, tried long, least array<long>, sketch binary, shingles binary")
 
 
 def _address(text: str) -> tuple[Column, Column]:
@@ -471,10 +485,10 @@ def _rooted(docs: DataFrame, text: str) -> DataFrame:
                          .join(nodes, "node").filter(F.col("lanes") >= _shared_at_least(F.col("size")))
                          .select("node", "id", "lanes"))
     release_finished(docs.sparkSession)
-    sets = materialize(_with_sets(rows, likely.select("id")))
+    sets = materialize(_with_sets(rows, likely.select("id"), common))
 
     # First each node with the one that heads most of its lanes: a group of copies falls together.
-    hubs = materialize(_hubs(sets.join(_few(likely.select("node", "lanes")), "node"), common, n))
+    hubs = materialize(_hubs(sets.join(_few(likely.select("node", "lanes")), "node")))
     release_finished(docs.sparkSession)
     links = materialize(_verified(hubs.select(F.col("hub").alias("a"), F.col("node").alias("b")), sets, n))
     roots = connected(links)
@@ -486,11 +500,18 @@ def _rooted(docs: DataFrame, text: str) -> DataFrame:
     apart = materialize(_lanes_apart(placed, common, n))
     may = materialize(_may_link(apart, placed.select("node", "size")))
     members = (apart.select("lane", "node").join(_few(may), "node")
-               .join(placed.select("node", "root", "size", "sketch"), "node"))
-    pairs = materialize(_pairs_apart(members, n))
-    release_finished(docs.sparkSession)
-    more = materialize(_verified(pairs, sets, n))
-    roots = connected(links.unionByName(more))
+               .join(placed.select("node", "root", "size", "sketch", "least"), "node"))
+
+    def linked(closest: bool) -> DataFrame:
+        now = members.join(_few(roots.withColumnRenamed("root", "now")), "node", "left").withColumn(
+            "now", F.coalesce("now", "node"))
+        return materialize(_verified(materialize(_pairs_apart(now, n, closest)), sets, n))
+
+    while not (more := linked(closest=True)).isEmpty():
+        links = links.unionByName(more)
+        roots = connected(links)
+        release_finished(docs.sparkSession)
+    roots = connected(links.unionByName(linked(closest=False)))
 
     return own.join(roots, "node", "left").select(
         "id", "version", "n_shingles", F.coalesce("root", "node").alias("root"))
