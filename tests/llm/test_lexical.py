@@ -1,8 +1,10 @@
 """Ranked search against scoring every document for every query."""
 
+import gc
 import math
 import random
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -78,3 +80,16 @@ def test_bounds_prune_most_pairs(texts):
     queries.search(docs, np.arange(480), best)
     assert sum(offered) < 200 * 480 / 4
     assert best.found[0] == sorted((-1000 - i, i) for i in range(480) if i % 20 == queries.order[0] % 20)[:2]
+
+
+def test_a_search_keeps_no_vectors():
+    queries = lexical.Queries([f"w{i} w{i + 1}" for i in range(100)])
+    docs = np.tile(np.eye(len(queries.column)), (3, 1))
+    kept = weakref.ref(docs)
+    gc.disable()
+    try:
+        queries.search(docs, np.arange(len(docs)), lexical.Best(100, 10, np.zeros(100)))
+        del docs
+        assert kept() is None
+    finally:
+        gc.enable()

@@ -57,6 +57,26 @@ class Node:
     parts: list[Node] = field(default_factory=list)
 
 
+def _divide(vectors: np.ndarray, traits: np.ndarray, order: np.ndarray, low: int, high: int) -> Node:
+    """The node of the members ``low`` to ``high`` of ``order``, which is put in the order of its parts."""
+    members = order[low:high]
+    if high - low <= LEAF:
+        top = vectors[members].max(axis=0)
+        return Node(low, high, top, np.flatnonzero(top))
+    own = traits[members]
+    like = [own @ own[0]]
+    while len(like) < PARTS:
+        like.append(own @ own[np.argmin(np.max(like, axis=0))])
+    part = np.argmax(like, axis=0)
+    if not part.any():
+        part = np.arange(len(members)) * PARTS // len(members)
+    order[low:high] = members[np.argsort(part, kind="stable")]
+    cuts = low + np.r_[0, np.cumsum(np.bincount(part, minlength=PARTS))]
+    parts = [_divide(vectors, traits, order, a, b) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True) if b > a]
+    top = np.max([p.top for p in parts], axis=0)
+    return Node(low, high, top, np.flatnonzero(top), parts)
+
+
 def hierarchy(vectors: np.ndarray, traits: np.ndarray) -> tuple[Node, np.ndarray]:
     """A tree over the rows of ``vectors``, and the order in which it has them.
 
@@ -64,26 +84,7 @@ def hierarchy(vectors: np.ndarray, traits: np.ndarray) -> tuple[Node, np.ndarray
     """
     order = np.arange(len(vectors))
     traits = traits / np.maximum(1e-9, np.linalg.norm(traits, axis=1, keepdims=True))
-
-    def build(low: int, high: int) -> Node:
-        members = order[low:high]
-        if high - low <= LEAF:
-            top = vectors[members].max(axis=0)
-            return Node(low, high, top, np.flatnonzero(top))
-        own = traits[members]
-        like = [own @ own[0]]
-        while len(like) < PARTS:
-            like.append(own @ own[np.argmin(np.max(like, axis=0))])
-        part = np.argmax(like, axis=0)
-        if not part.any():
-            part = np.arange(len(members)) * PARTS // len(members)
-        order[low:high] = members[np.argsort(part, kind="stable")]
-        cuts = low + np.r_[0, np.cumsum(np.bincount(part, minlength=PARTS))]
-        parts = [build(a, b) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True) if b > a]
-        top = np.max([p.top for p in parts], axis=0)
-        return Node(low, high, top, np.flatnonzero(top), parts)
-
-    return build(0, len(vectors)), order
+    return _divide(vectors, traits, order, 0, len(vectors)), order
 
 
 class Best:
@@ -118,24 +119,23 @@ class Queries:
     def search(self, docs: np.ndarray, ids: np.ndarray, best: Best) -> None:
         """Offer to ``best`` what the documents (rows of weighted term values) score, but for pairs that can't get in."""
         tree, order = hierarchy(docs, docs @ self.groups.T)
-        docs, ids = docs[order], ids[order]
-
-        def meet(query: Node, doc: Node) -> None:
-            bound = doc.top[query.terms] @ query.top[query.terms]
-            if not bound or bound < best.weakest[query.low:query.high].min():
-                return
-            if query.parts and (not doc.parts or query.high - query.low >= doc.high - doc.low):
-                for part in query.parts:
-                    meet(part, doc)
-            elif doc.parts:
-                for part in sorted(doc.parts, key=lambda d: -(d.top[query.terms] @ query.top[query.terms])):
-                    meet(query, part)
-            else:
-                scores = docs[doc.low:doc.high, query.terms] @ self.holds[query.low:query.high, query.terms].T
-                for i in np.flatnonzero(scores.max(axis=0) >= best.weakest[query.low:query.high]).tolist():
-                    best.offer(query.low + i, scores[:, i], ids[doc.low:doc.high])
-
-        meet(self.tree, tree)
+        self._meet(self.tree, tree, docs[order], ids[order], best)
+
+    # A method, since a nested function that calls itself would keep the vectors until a garbage collection.
+    def _meet(self, query: Node, doc: Node, docs: np.ndarray, ids: np.ndarray, best: Best) -> None:
+        bound = doc.top[query.terms] @ query.top[query.terms]
+        if not bound or bound < best.weakest[query.low:query.high].min():
+            return
+        if query.parts and (not doc.parts or query.high - query.low >= doc.high - doc.low):
+            for part in query.parts:
+                self._meet(part, doc, docs, ids, best)
+        elif doc.parts:
+            for part in sorted(doc.parts, key=lambda d: -(d.top[query.terms] @ query.top[query.terms])):
+                self._meet(query, part, docs, ids, best)
+        else:
+            scores = docs[doc.low:doc.high, query.terms] @ self.holds[query.low:query.high, query.terms].T
+            for i in np.flatnonzero(scores.max(axis=0) >= best.weakest[query.low:query.high]).tolist():
+                best.offer(query.low + i, scores[:, i], ids[doc.low:doc.high])
 
 
 def corpus_figures(docs: DataFrame, column: dict[bytes, int]) -> tuple[int, int, np.ndarray]:
