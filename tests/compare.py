@@ -74,3 +74,8 @@ def assert_same_rows(spark_rows, duck_rows, label: str = "") -> None:
     assert len(got) == len(want), f"{label}: {len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert same(g, w), f"{label}: row {g} differs from expected {w}"
+
+
+def plan_of(df) -> str:
+    """The physical plan of ``df`` before it runs, outermost step first."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ import pytest
 
 from brute_archive import (ARCHIVE_NAME, extraction, header_fields, manifest_row,
                            matrix_rows, parse_doc)
-from compare import assert_same_rows
+from compare import assert_same_rows, plan_of
 from conftest import table_dir
 from xylem.plans import archive
 
@@ -270,3 +270,8 @@ def test_same_line_header_values(spark):
                     same["location"].alias("c")).collect()[0]
     assert row["a"] == "# Location: Made-up Valley"
     assert row["b"] is None and row["c"] == "Made-up Valley"
+
+
+def test_site_attributes_join_files_not_cells(spark):
+    plan = plan_of(archive.attach_site_metadata(spark, table_dir("sf0.001")))
+    assert plan.index("Generate inline") < plan.index("Join")

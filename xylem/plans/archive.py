@@ -183,12 +183,10 @@ def run_extraction(spark: SparkSession, d: str, out_dir: str | None = None) -> D
 def attach_site_metadata(spark: SparkSession, d: str) -> DataFrame:
     manifest, docs = _t(spark, d, "file_manifest"), _t(spark, d, "ring_docs")
     paired = extract.pair_with_docs(extract.usable_manifest(manifest), docs)
-    wanted = paired.where(F.col("doc_path").isNotNull()).select(
-        F.col("doc_path").alias("path")).distinct()
-    cells = extract.unpivot_cells(extract.data_lines(extract.parse_files(
-        docs.join(wanted, "path", "left_semi"))))
-    j = extract.attach_site_metadata(cells, paired)
-    return j.select("path", "line_no", "tree_id", "cell", *extract.SITE_ATTRIBUTES)
+    files = extract.attach_site_metadata(docs.select("path", "filename", "content"), paired)
+    keep = extract.SITE_ATTRIBUTES
+    cells = extract.unpivot_cells(extract.data_lines(extract.parse_files(files, keep), keep), keep)
+    return cells.select("path", "line_no", "tree_id", "cell", *keep)
 
 
 def combine_measurement_chunks(spark: SparkSession, d: str) -> DataFrame:
