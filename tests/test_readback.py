@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
+from xylem.sources import sinks
 from xylem.functions.text import decode_utf8_dropping_invalid
 from xylem.operators.extract import locate_header
 from xylem.operators.profile import read_site_parquet
@@ -53,3 +54,10 @@ def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
         spark.read.parquet(f"{source}/{name}.parquet").repartition(2).write.parquet(f"{scratch_dir}/{name}.parquet")
     for job in (extraction.incremental_extraction_job, monthly.stream_monthly_climate_job):
         assert job(spark, scratch_dir).count() == job(spark, source).count() > 0
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
+    sinks.write_table(spark.range(95).coalesce(1), f"{scratch_dir}/many")
+    files = spark.read.option("header", True).csv(f"{scratch_dir}/many").groupBy("_metadata.file_path").count().collect()
+    assert sorted(r["count"] for r in files) == [5] + [10] * 9

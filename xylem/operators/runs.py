@@ -124,8 +124,9 @@ def write_measurement_chunks(read: DataFrame, path: str, chunk_files: int = CHUN
     parsed = file_accounts(read, "listing").where("valid > 0").select("listing")
     chunks = with_row_index(parsed, ["listing"], name="file_no").select(
         "listing", F.floor(F.col("file_no") / chunk_files).cast("int").alias("chunk"))
+    n_chunks = -(-parsed.count() // chunk_files)
     (measurements_of(read, "listing").join(chunks, "listing").drop("listing")
-     .repartition("chunk").write.partitionBy("chunk").parquet(path))
+     .repartition(max(1, n_chunks), "chunk").write.partitionBy("chunk").parquet(path))
 
 
 def run_extraction(manifest: DataFrame, docs: DataFrame, out_dir: str,

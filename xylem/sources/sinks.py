@@ -26,9 +26,14 @@ def write_manifest(manifest: DataFrame, path: str) -> None:
     manifest.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
+#: Rows of a CSV file.  Cells may hold line breaks, so a file is read back by one task.
+ROWS_PER_FILE = 250_000
+
+
 def write_table(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headered CSV export of ``df``."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Overwrite ``path`` with a headered CSV export of ``df``, in files of at most ``ROWS_PER_FILE`` rows."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("maxRecordsPerFile", ROWS_PER_FILE).csv(path))
 
 
 def table_versions(spark, path: str) -> dict[int, bool]:
