@@ -9,7 +9,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from compare import plan_of
 from conftest import table_dir
+from xylem.operators.profile import box_stats
 from xylem.plans import archive, climate, cores, measurements
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
@@ -245,3 +247,20 @@ def test_site_folders_split_large_sites_only(spark, scratch_dir):
         assert 1 <= len(files) <= -(-r.rows // 5000)
     big = index.sort_values("rows").iloc[-1]
     assert len(glob.glob(f"{scratch_dir}/sites/site_code={big.site_code}/*.parquet")) > 1
+
+
+def test_box_stats_put_no_group_in_one_buffer(spark):
+    draw = np.random.default_rng(4)
+    groups = {"A": draw.uniform(0.001, 10, 5000), "B": np.round(draw.uniform(0.1, 0.2, 700), 2), "C": np.full(11, 0.5), "D": draw.uniform(1, 2, 10)}
+    rows = [(1900, float(w), g) for g, ws in groups.items() for w in ws]
+    got = box_stats(spark.createDataFrame(rows, "year int, ring_width_mm double, location string"))
+    assert "percentile" not in plan_of(got)
+    found = {r["location"]: r for r in got.collect()}
+    assert set(found) == {"A", "B", "C"}
+    for g, r in found.items():
+        w = groups[g]
+        q1, median, q3 = np.quantile(w, [0.25, 0.5, 0.75])
+        inside = w[(w >= r["q1"] - 1.5 * (r["q3"] - r["q1"])) & (w <= r["q3"] + 1.5 * (r["q3"] - r["q1"]))]
+        assert (r["n"], r["n_outliers"]) == (len(w), len(w) - len(inside))
+        assert (r["q1"], r["median"], r["q3"]) == pytest.approx((q1, median, q3), rel=1e-12)
+        assert (r["whisker_low"], r["whisker_high"]) == (inside.min(), inside.max())

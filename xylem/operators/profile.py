@@ -8,7 +8,7 @@ gather its rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -82,16 +82,45 @@ def site_chronology(meas: DataFrame) -> DataFrame:
                                               F.count(F.lit(1)).alias("n"))
 
 
+def exact_quantiles(counted: DataFrame, by: str, value: str, shares: list[float], bins_per_unit: int = 1000) -> DataFrame:
+    """(``by``, n, qs): rows per group and the values at ``shares`` of its order, linearly interpolated.
+
+    ``counted`` has each distinct value of a group once, with its number of
+    rows in ``n``.  Values are counted in narrow bins first, and only the bins that hold a
+    wanted place are put in order, so no task gets all values of a group.
+    """
+    binned = counted.withColumn("bin", F.floor(F.col(value) * bins_per_unit))
+    upto = lambda *group: Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bins = binned.groupBy(by, "bin").agg(F.sum("n").alias("n")).select(
+        by, "bin", F.sum("n").over(upto(by).orderBy("bin")).alias("end"), F.col("n").alias("held"),
+        F.sum("n").over(Window.partitionBy(by)).alias("total"))
+    at = [F.lit(p) * (F.col("total") - 1) for p in shares]
+    places = F.array(*[f(x).cast("bigint") for x in at for f in (F.floor, F.ceil)])
+    inside = lambda start, end: F.exists("places", lambda p: (p >= start) & (p < end))
+    wanted = bins.withColumn("places", places).withColumn("start", F.col("end") - F.col("held")).where(
+        inside(F.col("start"), F.col("end"))).select(by, "bin", "start", "total", "places")
+    ordered = binned.join(wanted, [by, "bin"]).withColumn("last", F.col("start") + F.sum("n").over(upto(by, "bin").orderBy(value)))
+    found = ordered.where(inside(F.col("last") - F.col("n"), F.col("last"))).groupBy(by).agg(
+        F.first("total").alias("n"), *[F.max(F.when((F.col("places")[i] >= F.col("last") - F.col("n")) & (F.col("places")[i] < F.col("last")),
+                                                  F.col(value))).alias(f"v{i}") for i in range(2 * len(shares))])
+
+    def between(p: float, low: Column, high: Column) -> Column:
+        place = F.lit(p) * (F.col("n") - 1)
+        return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    return found.select(by, "n", F.array(*[between(p, F.col(f"v{2 * i}"), F.col(f"v{2 * i + 1}")) for i, p in enumerate(shares)]).alias("qs"))
+
+
 def box_stats(meas: DataFrame, by: str = "location", min_n: int = 11) -> DataFrame:
     """Box-plot statistics of valid widths per group with at least ``min_n`` rows.
 
     Quartiles interpolate linearly between order statistics; whiskers are
     the furthest values within 1.5 IQR of the quartiles.  Fences are
-    computed per group and joined back (one small row per group).
+    computed per group and joined back (one small row per group).  Equal
+    widths of a group are counted once, for all steps.
     """
-    v = valid_rows(meas).where(F.col(by).isNotNull()).select(by, "ring_width_mm")
-    q = v.groupBy(by).agg(F.count(F.lit(1)).alias("n"),
-                          F.percentile("ring_width_mm", [0.25, 0.5, 0.75]).alias("qs"))
+    v = valid_rows(meas).where(F.col(by).isNotNull()).groupBy(by, "ring_width_mm").agg(F.count(F.lit(1)).alias("n"))
+    q = exact_quantiles(v, by, "ring_width_mm", [0.25, 0.5, 0.75])
     q = q.where(F.col("n") >= min_n).select(
         by, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
         F.col("qs")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
@@ -101,7 +130,7 @@ def box_stats(meas: DataFrame, by: str = "location", min_n: int = 11) -> DataFra
     w = v.join(q.select(by, lo.alias("lo"), hi.alias("hi")), by).groupBy(by).agg(
         F.min(F.when(x >= F.col("lo"), x)).alias("whisker_low"),
         F.max(F.when(x <= F.col("hi"), x)).alias("whisker_high"),
-        F.count_if((x < F.col("lo")) | (x > F.col("hi"))).alias("n_outliers"))
+        F.sum(F.when((x < F.col("lo")) | (x > F.col("hi")), F.col("n")).otherwise(0)).alias("n_outliers"))
     return q.join(w, by).select(by, "n", "q1", "median", "q3", "whisker_low", "whisker_high",
                                 "n_outliers")
 
