@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 
-from compare import assert_same_rows
+from compare import assert_same_rows, plan_of
 from pyspark.sql import functions as F
+from conftest import table_dir
 from xylem.operators import chronology
+from xylem.plans import chronologies
 
 WIDTHS = "site_code string, filename string, tree_id string, year int, ring_width_mm double"
 
@@ -69,3 +71,12 @@ def test_constant_climate_has_no_correlation(spark):
                                     "site_id string, year int, gdd_sum_c double, pr_sum_mm double, t2m_mean_c double")
     found = {r["indicator"]: r for r in growth_climate_correlation(meas, sites, climate).collect()}
     assert found["gdd_sum_c"]["r"] is None and found["gdd_sum_c"]["n"] == 30 and found["pr_sum_mm"]["r"] < 0
+
+
+def deals_by_series(df) -> int:
+    """How often the plan of ``df`` shuffles rows by series."""
+    return sum("Exchange hashpartitioning" in line and "tree_id#" in line for line in plan_of(df).splitlines())
+
+
+def test_response_shuffles_series_once(spark):
+    assert deals_by_series(chronologies.monthly_growth_response(spark, table_dir("sf0.001"))) == 1

@@ -17,6 +17,8 @@ from xylem.operators.profile import valid_rows
 
 #: What makes a series of rings.
 SERIES = ["site_code", "filename", "tree_id"]
+#: Measurements whose series are fitted in one task.
+ROWS_PER_TASK = 500_000
 #: Years in a window of the common signal, and between the starts of windows.
 SIGNAL_YEARS, SIGNAL_STEP = 50, 25
 #: Shifts tried when a core is dated, and the fewest years that a correlation needs.
@@ -31,9 +33,12 @@ def ring_indices(meas: DataFrame, part: tuple[str, ...] = ()) -> DataFrame:
     the mean width where the line isn't positive in all years of the series or it has only
     one.  ``varies`` tells whether the series has different widths.  ``part`` names
     further columns that tell series apart.
+
+    Rows are dealt by series once, and all further steps on a series need no shuffle.
     """
     keys = [*SERIES, *part]
-    yearly = (valid_rows(meas).select(*keys, "year", "ring_width_mm").distinct()
+    tasks = max(meas.sparkSession.sparkContext.defaultParallelism, -(-meas.count() // ROWS_PER_TASK))
+    yearly = (valid_rows(meas).select(*keys, "year", "ring_width_mm").repartition(tasks, *keys).distinct()
               .groupBy(*keys, "year").agg(F.avg("ring_width_mm").alias("width")))
     fitted = yearly.groupBy(*keys).agg(
         F.regr_slope("width", "year").alias("slope"), F.regr_intercept("width", "year").alias("at_0"),
