@@ -80,3 +80,8 @@ def deals_by_series(df) -> int:
 
 def test_response_shuffles_series_once(spark):
     assert deals_by_series(chronologies.monthly_growth_response(spark, table_dir("sf0.001"))) == 1
+
+
+def test_signal_shuffles_whole_series_once(spark):
+    # Once to fit them, and once by window.
+    assert deals_by_series(chronologies.chronology_signal(spark, table_dir("sf0.001"))) <= 2
