@@ -85,3 +85,7 @@ def test_response_shuffles_series_once(spark):
 def test_signal_shuffles_whole_series_once(spark):
     # Once to fit them, and once by window.
     assert deals_by_series(chronologies.chronology_signal(spark, table_dir("sf0.001"))) <= 2
+
+
+def test_chronology_shuffles_series_once(spark):
+    assert deals_by_series(chronologies.site_index_chronology(spark, table_dir("sf0.001"))) == 1
