@@ -10,6 +10,7 @@ from brute_archive import (ARCHIVE_NAME, extraction, header_fields, manifest_row
 from compare import assert_same_rows, plan_of
 from conftest import table_dir
 from xylem.plans import archive
+from xylem.sources import tables
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
@@ -275,3 +276,10 @@ def test_same_line_header_values(spark):
 def test_site_attributes_join_files_not_cells(spark):
     plan = plan_of(archive.attach_site_metadata(spark, table_dir("sf0.001")))
     assert plan.index("Generate inline") < plan.index("Join")
+
+
+def test_stored_files_are_dealt_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(tables, "FILE_BYTES_PER_TASK", 1000)
+    docs = tables.read_table(spark, table_dir("sf0.001"), "ring_docs")
+    held = sum(r["file_size_bytes"] for r in docs.select("file_size_bytes").collect())
+    assert docs.rdd.getNumPartitions() == -(-held // 1000) > 4
