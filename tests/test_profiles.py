@@ -264,3 +264,7 @@ def test_box_stats_put_no_group_in_one_buffer(spark):
         assert (r["n"], r["n_outliers"]) == (len(w), len(w) - len(inside))
         assert (r["q1"], r["median"], r["q3"]) == pytest.approx((q1, median, q3), rel=1e-12)
         assert (r["whisker_low"], r["whisker_high"]) == (inside.min(), inside.max())
+
+
+def test_pivot_groups_no_row_with_all_years(spark):
+    assert "pivotfirst" not in plan_of(cores.pivot_series(spark, table_dir("sf0.001"))).lower()

@@ -71,16 +71,19 @@ def first_width_per_year(rings: DataFrame) -> DataFrame:
 def pivot_series(rings: DataFrame, meta: DataFrame) -> DataFrame:
     """Core-by-year matrix of first widths, with core metadata left-joined.
 
-    Long form is kept until the last step; the pivot values are the years
+    A core's widths stay one map until the last step, so no row with a column
+    for every year is ever grouped, sorted or shuffled.  The columns are the years
     that carry a width (collected as small metadata, bounded by the
     calendar), so all-NULL rows and columns never appear.  Cores with
     metadata but no rings stay, with NULL years.
     """
     first = first_width_per_year(rings)
     years = sorted(r["Year"] for r in first.select("Year").distinct().collect())
-    wide = first.groupBy("CN").pivot("Year", years).agg(F.first("RW"))
+    widths = first.groupBy("CN").agg(F.map_from_entries(F.collect_list(F.struct("Year", "RW"))).alias("_widths"))
     check_unique(meta, "CN")
-    return meta.join(wide, "CN", "left")
+    width = lambda year: F.try_element_at("_widths", F.lit(year).cast(first.schema["Year"].dataType))
+    return meta.join(widths, "CN", "left").select("CN", *[c for c in meta.columns if c != "CN"],
+                                                  *[width(y).alias(str(y)) for y in years])
 
 
 def sample_cores(rings: DataFrame, n: int = 150, seed: int = 0) -> DataFrame:
