@@ -56,7 +56,8 @@ def test_render_then_extract_returns_the_input(spark, files):
                          "Made-up Ridge", "Nowhere", f"CANA{i:06d}", "PSME", None, None,
                          50.0, -120.0, 100.0, None, None, "0.01 mm", "x", "success"))
         for tree, (start, widths) in zip(names, trees):
-            want += [(name, tree, start + k, w * 0.01) for k, w in enumerate(widths)]
+            # 999 is an end marker wherever it stands, so it is no width.
+            want += [(name, tree, start + k, w * 0.01) for k, w in enumerate(widths) if w != 999]
     d = spark.createDataFrame(docs, "path string, root string, filename string, url string, "
                                     "file_size_bytes bigint, content binary")
     m = spark.createDataFrame(manifest, MANIFEST_SCHEMA)
