@@ -75,7 +75,8 @@ def test_constant_climate_has_no_correlation(spark):
 
 def deals_by_series(df) -> int:
     """How often the plan of ``df`` shuffles rows by series."""
-    return sum("Exchange hashpartitioning" in line and "tree_id#" in line for line in plan_of(df).splitlines())
+    return sum(("Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line) and "tree_id#" in line
+               for line in plan_of(df).splitlines())
 
 
 def test_response_shuffles_series_once(spark):
@@ -89,3 +90,12 @@ def test_signal_shuffles_whole_series_once(spark):
 
 def test_chronology_shuffles_series_once(spark):
     assert deals_by_series(chronologies.site_index_chronology(spark, table_dir("sf0.001"))) == 1
+
+
+def test_trees_of_a_site_lie_together(spark):
+    sites, trees = 6, 12
+    rows = [(f"S{s}", f"f{s}", f"t{t}", year, 1.0 + year % 3) for year in range(1950, 1960) for t in range(trees) for s in range(sites)]
+    indices = chronology.ring_indices(spark.createDataFrame(rows, WIDTHS))
+    # Where ranges of series are dealt out, a task has at most one site that began in the task before.
+    places = indices.select("site_code", F.spark_partition_id()).distinct().count()
+    assert places < sites + indices.rdd.getNumPartitions()

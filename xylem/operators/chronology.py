@@ -34,11 +34,13 @@ def ring_indices(meas: DataFrame, part: tuple[str, ...] = ()) -> DataFrame:
     one.  ``varies`` tells whether the series has different widths.  ``part`` names
     further columns that tell series apart.
 
-    Rows are dealt by series once, and all further steps on a series need no shuffle.
+    Rows are dealt by series once, and all further steps on a series need no shuffle.  Ranges of
+    series keep the trees of a site together, so that means over them are mostly
+    formed before they are shuffled, however many tasks there are.
     """
     keys = [*SERIES, *part]
     tasks = max(meas.sparkSession.sparkContext.defaultParallelism, -(-meas.count() // ROWS_PER_TASK))
-    yearly = (valid_rows(meas).select(*keys, "year", "ring_width_mm").repartition(tasks, *keys).distinct()
+    yearly = (valid_rows(meas).select(*keys, "year", "ring_width_mm").repartitionByRange(tasks, *keys).distinct()
               .groupBy(*keys, "year").agg(F.avg("ring_width_mm").alias("width")))
     fitted = yearly.groupBy(*keys).agg(
         F.regr_slope("width", "year").alias("slope"), F.regr_intercept("width", "year").alias("at_0"),
