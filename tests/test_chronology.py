@@ -99,3 +99,11 @@ def test_trees_of_a_site_lie_together(spark):
     # Where ranges of series are dealt out, a task has at most one site that began in the task before.
     places = indices.select("site_code", F.spark_partition_id()).distinct().count()
     assert places < sites + indices.rdd.getNumPartitions()
+
+
+def test_chronology_shuffles_few_rows_beyond_its_result(spark):
+    rows = [(f"S{s}", f"f{s}", f"t{t}", year, 1.0 + year % 3) for year in range(1950, 1960) for t in range(12) for s in range(6)]
+    indices = chronology.ring_indices(spark.createDataFrame(rows, WIDTHS))
+    # A task sends one partial mean for each site and year that it holds.
+    sent = indices.select("site_code", "year", F.spark_partition_id()).distinct().count()
+    assert sent < 6 * 10 + 10 * indices.rdd.getNumPartitions()
