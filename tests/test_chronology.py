@@ -107,3 +107,20 @@ def test_chronology_shuffles_few_rows_beyond_its_result(spark):
     # A task sends one partial mean for each site and year that it holds.
     sent = indices.select("site_code", "year", F.spark_partition_id()).distinct().count()
     assert sent < 6 * 10 + 10 * indices.rdd.getNumPartitions()
+
+
+def test_series_travel_in_few_rows(spark, monkeypatch):
+    rows = [(f"S{s}", f"f{s}", None if t == 3 else f"t{t}", year, 1.0 + year % 3)
+            for year in range(1950, 2000) for t in range(12) for s in range(6)]
+    meas, sent = spark.createDataFrame(rows, WIDTHS), []
+    deal = type(meas).repartitionByRange
+
+    def counting(df, *to):
+        sent.append(df.count())
+        return deal(df, *to)
+
+    monkeypatch.setattr(type(meas), "repartitionByRange", counting)
+    found = chronology.site_index_chronology(meas).collect()
+    assert len(found) == 6 * 50 and {r["n_series"] for r in found} == {12}
+    # One row for each series that a task reads, not one for each measurement.
+    assert len(sent) == 1 and sent[0] <= 6 * 12 * meas.rdd.getNumPartitions() < len(rows)

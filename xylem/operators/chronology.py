@@ -8,6 +8,9 @@ series is then no longer than the calendar, so it is fitted within one group.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +22,43 @@ from xylem.operators.profile import valid_rows
 SERIES = ["site_code", "filename", "tree_id"]
 #: Measurements whose series are fitted in one task.
 ROWS_PER_TASK = 500_000
+#: Measurements that a task gathers before it packs them by series.
+PACKED_TOGETHER = 200_000
 #: Years in a window of the common signal, and between the starts of windows.
 SIGNAL_YEARS, SIGNAL_STEP = 50, 25
 #: Shifts tried when a core is dated, and the fewest years that a correlation needs.
 MAX_SHIFT, MIN_DATED_YEARS = 10, 30
 
 
+def packed_series(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the values of each series in arrays: one row per series, or several for one that isn't read in one go.
+
+    Names of series take most of a measurement's memory.  Sent once for many
+    measurements, they leave a task that reads millions of them enough memory to shuffle them without spilling.
+    """
+    values = [c for c in rows.columns if c not in keys]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def packed() -> list[pa.RecordBatch]:
+            lists = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([(c, "list") for c in values])
+            return lists.select([*keys, *(f"{c}_list" for c in values)]).rename_columns([*keys, *values]).to_batches()
+
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= PACKED_TOGETHER:
+                yield from packed()
+                held, size = [], 0
+        if held:
+            yield from packed()
+
+    types = dict(rows.dtypes)
+    return rows.select(*keys, *values).mapInArrow(pack, ", ".join(
+        [*(f"`{c}` {types[c]}" for c in keys), *(f"`{c}` array<{types[c]}>" for c in values)]))
+
+
 def ring_indices(meas: DataFrame, part: tuple[str, ...] = ()) -> DataFrame:
     """(series columns, ``part``, year, width, ring_index, varies) of each series and year with a valid width.
 
@@ -40,7 +74,8 @@ def ring_indices(meas: DataFrame, part: tuple[str, ...] = ()) -> DataFrame:
     """
     keys = [*SERIES, *part]
     tasks = max(meas.sparkSession.sparkContext.defaultParallelism, -(-meas.count() // ROWS_PER_TASK))
-    yearly = (valid_rows(meas).select(*keys, "year", "ring_width_mm").repartitionByRange(tasks, *keys).distinct()
+    series = packed_series(valid_rows(meas).select(*keys, "year", "ring_width_mm"), keys).repartitionByRange(tasks, *keys)
+    yearly = (series.select(*keys, F.inline(F.arrays_zip("year", "ring_width_mm"))).distinct()
               .groupBy(*keys, "year").agg(F.avg("ring_width_mm").alias("width")))
     fitted = yearly.groupBy(*keys).agg(
         F.regr_slope("width", "year").alias("slope"), F.regr_intercept("width", "year").alias("at_0"),
