@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,13 +13,21 @@ import pyarrow.compute as pc
 PIECE_BYTES = 16_000_000
 
 
+def release_unused() -> None:
+    """Give freed memory back to the system; a Python worker otherwise keeps it, also while it waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, cut so that each piece has at most ``limit`` bytes in ``column``.
 
     Spark cuts batches by rows; with long texts one batch may hold far more
-    than an average one.
+    than an average one.  Memory that earlier batches and tasks have freed goes back first.
     """
+    release_unused()
     for batch in batches:
         lengths = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
         start, held = 0, 0
@@ -28,6 +38,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
             held += n
         if batch.num_rows > start:
             yield batch.slice(start)
+        del batch
+        release_unused()
 
 
 def merged(batches: Iterator[pa.RecordBatch], column: str = "text",

@@ -37,6 +37,8 @@ KNOWN_BYTES = 60_000_000
 ENTRY_BYTES = 180
 #: Bytes of text that are encoded at once; their cuttings and pairs take many times as much memory.
 ENCODED_TOGETHER = 4_000_000
+#: Words that are merged at once; each of their letters takes up to a hundred bytes meanwhile.
+WORDS_TOGETHER = 60_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -157,8 +159,10 @@ class PairIndexBpe:
         """Encode new cuttings and remember their ids."""
         split = [([] if c[0] in self.special else self.find_words(c[0])) if isinstance(c, tuple)
                  else self.find_words(f" {c}") for c in cuttings]
-        words = list(set().union(*split))
-        ids = dict(zip(words, self.encode_words([w.encode() for w in words]), strict=True))
+        words, ids = list(set().union(*split)), {}
+        for i in range(0, len(words), WORDS_TOGETHER):
+            some = words[i:i + WORDS_TOGETHER]
+            ids |= zip(some, self.encode_words([w.encode() for w in some]), strict=True)
         for cutting, found in zip(cuttings, split, strict=True):
             self.known[cutting] = packed = b"".join([ids[w] for w in found])
             self.held += len(packed) + len(cutting if isinstance(cutting, str) else cutting[0]) + ENTRY_BYTES
@@ -201,6 +205,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
         for batch in merged(batches, text, ENCODED_TOGETHER):
             found = list(bpe.encode_batch([t or "" for t in batch.column(text).to_pylist()]))
             yield pa.record_batch([*batch.columns, pa.array(found, pa.binary())], names=[*kept, ids])
+        bpe.forget()  # the worker may wait long for its next task, or get one of another kind
 
     return docs.select(*[f"`{c}`" for c in kept]).mapInArrow(encode, schema)
 
