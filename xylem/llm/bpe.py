@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xylem.llm.arrow import merged
+from xylem.llm.arrow import merged, release_unused
 
 #: How this kind of tokenizer splits text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -36,9 +36,11 @@ KNOWN_BYTES = 60_000_000
 #: Bytes that a remembered cutting takes besides its text and ids.
 ENTRY_BYTES = 180
 #: Bytes of text that are encoded at once; their cuttings and pairs take many times as much memory.
-ENCODED_TOGETHER = 4_000_000
+ENCODED_TOGETHER = 2_000_000
 #: Words that are merged at once; each of their letters takes up to a hundred bytes meanwhile.
 WORDS_TOGETHER = 60_000
+#: Letters whose pairs are indexed at once.
+ENTERED_TOGETHER = 100_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -62,7 +64,7 @@ class PairIndexBpe:
         for token, i in self.special.items():
             self.bytes_of[i] = token.encode()
         self.size = len(self.bytes_of)
-        self.of_byte = np.full(256, -1, np.int64)
+        self.of_byte = np.full(256, -1, np.int32)
         for letter, b in letters.items():
             self.of_byte[b] = vocab[letter]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
@@ -84,7 +86,7 @@ class PairIndexBpe:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, -1 where it never merges."""
-        code = left * self.size + right
+        code = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
         return np.where((self.codes[at] == code) & (left >= 0) & (right >= 0), self.rank_order[at], -1)
 
@@ -95,8 +97,8 @@ class PairIndexBpe:
         token = self.of_byte[text]
         ends = np.cumsum(lengths + 1)  # the gap after each word; one more lies before the first
         token[0], token[ends] = -1, -1
-        after = np.arange(1, len(token) + 1)
-        before = np.arange(-1, len(token) - 1)
+        after = np.arange(1, len(token) + 1, dtype=np.int32)
+        before = np.arange(-1, len(token) - 1, dtype=np.int32)
         places: dict[int, list[np.ndarray]] = {}
         queue: list[int] = []
 
@@ -116,7 +118,8 @@ class PairIndexBpe:
                     places[rank] = [group]
                     heapq.heappush(queue, rank)
 
-        enter(np.arange(len(token) - 1))
+        for i in range(0, len(token) - 1, ENTERED_TOGETHER):
+            enter(np.arange(i, min(i + ENTERED_TOGETHER, len(token) - 1), dtype=np.int32))
         while queue:
             rank = heapq.heappop(queue)
             groups = places.pop(rank)
@@ -170,15 +173,23 @@ class PairIndexBpe:
             self.known[(token,)] = np.array([i], "<u4").tobytes()
 
     def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
-        """Token ids of each text, as little-endian 32-bit integers."""
-        cut = [self.cuttings(t) for t in texts]
+        """Token ids of each text, as little-endian 32-bit integers.
+
+        Texts are cut twice, which is fast: the cuttings of all of them take many times the memory of the texts.
+        """
         if self.held > KNOWN_BYTES:
             self.forget()
-        new = set().union(*cut) - self.known.keys()
-        if new:
-            self.learn(list(new))
-        for cuttings in cut:
-            yield b"".join(map(self.known.__getitem__, cuttings))
+        new: set[str | tuple[str]] = set()
+        for text in texts:
+            new.update(c for c in self.cuttings(text) if c not in self.known)
+        waiting = list(new)
+        del new
+        while waiting:
+            self.learn(waiting[-WORDS_TOGETHER:])
+            del waiting[-WORDS_TOGETHER:]
+            release_unused()  # merging leaves many times the memory of the words behind
+        for text in texts:
+            yield b"".join(map(self.known.__getitem__, self.cuttings(text)))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
