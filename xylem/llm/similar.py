@@ -24,7 +24,6 @@ first lane that its nodes share.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -300,7 +299,7 @@ def _lanes_apart(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], n: int)
                 names=["lane", "node", "root", "hub"])
 
     def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_lanes(batches):
+        for table in _whole_groups(batches):
             node, root, hub = (table.column(c).to_numpy() for c in ("node", "root", "hub"))
             starts, sizes = _runs(table.column("lane").to_numpy())
             apart = np.minimum.reduceat(root, starts) != np.maximum.reduceat(root, starts)
@@ -336,30 +335,43 @@ def _others(root: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return once[lane] & ~own | twice[lane] & own
 
 
-def _may_link(lanes_apart: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(node, may): the classes of components in which a node may have a linked partner.
+def _to_meet(lanes_apart: DataFrame, sizes: DataFrame, n: int) -> DataFrame:
+    """(lane, node, may): the lanes in which a node has to meet others, and the classes of components in question.
 
-    A partner shares ``_shared_at_least`` lanes, so the node meets its class in as many.
-    Passages that many documents share are in few lanes of a long document, and
-    the counts take one row for each lane and node, not one for each pair.
+    A partner shares ``_shared_at_least`` lanes, so the node meets its class in as many;
+    lanes without such a class are left out.  Of the others the node leaves out its last ones, one
+    fewer than a partner shares with it.  As all nodes go by the same order, the first lane that two partners
+    share stays with both, and a node with hardly more lanes than a partner shares keeps only a few.
     """
-    counts = lanes_apart.groupBy("node").agg(*(
-        F.sum(F.getbit("others", F.lit(i))).alias(f"n{i}") for i in range(CLASSES)))
-    bits = [F.when(F.col(f"n{i}") >= F.col("least"), F.shiftleft(F.lit(1).cast("long"), i))
-            .otherwise(F.lit(0).cast("long")) for i in range(CLASSES)]
-    return (counts.join(sizes.select("node", _shared_at_least(F.col("size")).alias("least")), "node")
-            .select("node", reduce(Column.bitwiseOR, bits).alias("may")).filter("may != 0"))
-
-
-def _whole_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same rows, sorted by lane, cut only where a lane ends."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, "node"):
+            lane, node, others, shared = (table.column(c).to_numpy() for c in ("lane", "node", "others", "shared"))
+            order = np.lexsort((lane.view(np.uint64), node))
+            lane, node, others, shared = lane[order], node[order], others[order], shared[order]
+            starts, sizes = _runs(node)
+            may = np.zeros(len(starts), np.int64)
+            for i in range(CLASSES):
+                may |= np.where(np.add.reduceat(others >> i & 1, starts) >= shared[starts], _bit(np.int64(i)), 0)
+            may = np.repeat(may, sizes)
+            met = others & may != 0
+            lane, node, may, shared = lane[met], node[met], may[met], shared[met]
+            starts, sizes = _runs(node)
+            first = np.arange(len(node)) - np.repeat(starts, sizes) <= np.repeat(sizes, sizes) - shared
+            yield pa.record_batch([pa.array(c[first]) for c in (lane, node, may)], names=["lane", "node", "may"])
+
+    return (lanes_apart.join(_few(sizes.select("node", _shared_at_least(F.col("size")).alias("shared"))), "node")
+            .repartition(n, "node").sortWithinPartitions("node").mapInArrow(choose, "lane long, node long, may long"))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str = "lane") -> Iterator[pa.Table]:
+    """The same rows, sorted by ``key``, cut only where its value changes."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        lane = batch.column("lane").to_numpy()
-        if not len(lane):
+        values = batch.column(key).to_numpy()
+        if not len(values):
             continue
-        last = int(np.searchsorted(lane, lane[-1]))
-        if last or held and held[-1].column("lane")[-1].as_py() != lane[0]:
+        last = int(np.searchsorted(values, values[-1]))
+        if last or held and held[-1].column(key)[-1].as_py() != values[0]:
             yield pa.Table.from_batches([*held, batch.slice(0, last)])
             held = []
         held.append(batch.slice(last))
@@ -367,10 +379,10 @@ def _whole_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _runs(lane: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each lane starts in sorted ``lane``, and its number of rows."""
-    starts = np.flatnonzero(np.r_[True, lane[1:] != lane[:-1]])
-    return starts, np.diff(np.r_[starts, len(lane)])
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value starts in sorted ``values``, and its number of rows."""
+    starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+    return starts, np.diff(np.r_[starts, len(values)])
 
 
 def _row_pairs(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -414,7 +426,7 @@ def _pairs_apart(members: DataFrame, n: int, closest: bool) -> DataFrame:
             found = np.concatenate([np.zeros((0, 5), np.int64), *seen])
             return pa.record_batch([pa.array(c) for c in (_closest(found) if closest else found).T], names=names)
 
-        for table in _whole_lanes(batches):
+        for table in _whole_groups(batches):
             lane, node, root, now, size, may_link = (
                 table.column(c).to_numpy() for c in ("lane", "node", "root", "now", "size", "may"))
             bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
@@ -497,10 +509,9 @@ def _rooted(docs: DataFrame, text: str) -> DataFrame:
     # Then whatever shares a lane but lies apart.
     placed = (sets.join(_few(hubs), "node", "left").withColumn("hub", F.coalesce("hub", "node"))
               .join(_few(roots), "node", "left").withColumn("root", F.coalesce("root", "node")))
-    apart = materialize(_lanes_apart(placed, common, n))
-    may = materialize(_may_link(apart, placed.select("node", "size")))
-    members = (apart.select("lane", "node").join(_few(may), "node")
-               .join(placed.select("node", "root", "size", "sketch", "least"), "node"))
+    sizes = materialize(placed.select("node", "size"))
+    members = materialize(_to_meet(_lanes_apart(placed, common, n), sizes, n)).join(
+        placed.select("node", "root", "size", "sketch", "least"), "node")
 
     def linked(closest: bool) -> DataFrame:
         now = members.join(_few(roots.withColumnRenamed("root", "now")), "node", "left").withColumn(
