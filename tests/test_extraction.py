@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -190,6 +192,25 @@ def test_outputs_of_a_run_read_back(spark, scratch_dir, folder, size):
     assert_same_rows(runs.account_for_outputs(spark, run).collect(), want, "run_extraction")
 
 
+@pytest.mark.parametrize("broadcast_files", [200_000, 0])
+def test_each_task_writes_one_chunk(spark, scratch_dir, monkeypatch, broadcast_files):
+    from xylem.operators import runs
+    monkeypatch.setattr(runs, "BROADCAST_FILES", broadcast_files)
+    # Every fourth listing has no valid cell; listings 1 and 2 are the same file, and some names are missing.
+    cells = [(k, f"f{max(k, 2)}", None if k % 3 else "S", "bad_year" if k % 4 == 0 else "valid", 1900 + y, None if y else "t", 1.0)
+             for k in range(1, 81) for y in range(3)]
+    read = spark.createDataFrame(cells, "listing long, listed_as string, site_code string, status string, year int, tree_id string, "
+                                        "ring_width_mm double").selectExpr(
+        "*", "'explicit' header_kind", "'0.01 mm' units", *[f"CAST(NULL AS string) {c}" for c in runs.SITE_ATTRIBUTES if c != "site_code"])
+    runs.write_measurement_chunks(read, f"{scratch_dir}/chunks", 3)
+    valid = [k for k in range(1, 81) if k % 4]
+    want = [(valid.index(c[0]) // 3, c[1], c[2], c[4], c[5]) for c in cells if c[0] in valid]
+    written = spark.read.parquet(f"{scratch_dir}/chunks")
+    assert_same_rows(written.select("chunk", "filename", "site_code", "year", "tree_id").collect(), want, "chunks")
+    tasks = [re.search(r"part-(\d+)", name)[1] for name in written.inputFiles()]
+    assert len(set(tasks)) == len(tasks) == 20
+
+
 def test_accounts_read_each_usable_file_once(spark):
     from pyspark.sql import functions as F
     from xylem.operators import extract, runs

@@ -19,6 +19,8 @@ from xylem.sources.sinks import commit_version, new_version, write_table
 from xylem.sources.tables import read_csv
 
 CHUNK_FILES = 50
+#: Up to so many parsed files, all tasks get the files' chunk numbers; beyond, measurements are shuffled to meet them.
+BROADCAST_FILES = 200_000
 SAMPLE_ROWS = 50_000
 TOP_SPECIES = 10
 
@@ -119,14 +121,19 @@ def write_measurement_chunks(read: DataFrame, path: str, chunk_files: int = CHUN
     """Write measurements in chunks of ``chunk_files`` parsed files, numbered from 0.
 
     Manifest rows that gave measurements are counted off in the order of
-    their listings.  A chunk holds few files, so one task writes it as one file.
+    their listings.  A chunk holds few files, so one task writes it as one file,
+    and no task has a second chunk to sort it from.
     """
     parsed = file_accounts(read, "listing").where("valid > 0").select("listing")
     chunks = with_row_index(parsed, ["listing"], name="file_no").select(
         "listing", F.floor(F.col("file_no") / chunk_files).cast("int").alias("chunk"))
-    n_chunks = -(-parsed.count() // chunk_files)
-    (measurements_of(read, "listing").join(chunks, "listing").drop("listing")
-     .repartition(max(1, n_chunks), "chunk").write.partitionBy("chunk").parquet(path))
+    n_files, rows = chunks.count(), measurements_of(read, "listing")
+    n_chunks = max(1, -(-n_files // chunk_files))
+    if n_files <= BROADCAST_FILES:
+        chunks = F.broadcast(chunks)
+    else:
+        rows = rows.repartition(n_chunks, "listing")
+    rows.join(chunks, "listing").drop("listing").repartitionById(n_chunks, "chunk").write.partitionBy("chunk").parquet(path)
 
 
 def run_extraction(manifest: DataFrame, docs: DataFrame, out_dir: str,
