@@ -124,3 +124,16 @@ def test_series_travel_in_few_rows(spark, monkeypatch):
     assert len(found) == 6 * 50 and {r["n_series"] for r in found} == {12}
     # One row for each series that a task reads, not one for each measurement.
     assert len(sent) == 1 and sent[0] <= 6 * 12 * meas.rdd.getNumPartitions() < len(rows)
+
+
+def test_measurements_are_read_once(spark):
+    rows, reads = made_up_widths(), spark.sparkContext.accumulator(0)
+
+    def width(value):
+        reads.add(1)
+        return value
+
+    # The width is worked out where it is asked for, as a costly column would be.
+    meas = spark.createDataFrame(rows, WIDTHS).withColumn("ring_width_mm", F.udf(width, "double").asNondeterministic()("ring_width_mm"))
+    assert chronology.chronology_signal(meas).collect()
+    assert reads.value == len(rows)

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from xylem.functions.numeric import correlation
 from xylem.operators.climate import DEFAULT_GRID, GridSpec, celsius, restrict_to_cells
 from xylem.operators.profile import valid_rows
+from xylem.session import materialize
 
 #: What makes a series of rings.
 SERIES = ["site_code", "filename", "tree_id"]
-#: Measurements whose series are fitted in one task.
-ROWS_PER_TASK = 500_000
+#: Valid measurements whose series are fitted in one task.
+ROWS_PER_TASK = 400_000
 #: Measurements that a task gathers before it packs them by series.
 PACKED_TOGETHER = 200_000
 #: Years in a window of the common signal, and between the starts of windows.
@@ -70,11 +71,14 @@ def ring_indices(meas: DataFrame, part: tuple[str, ...] = ()) -> DataFrame:
 
     Rows are dealt by series once, and all further steps on a series need no shuffle.  Ranges of
     series keep the trees of a site together, so that means over them are mostly
-    formed before they are shuffled, however many tasks there are.
+    formed before they are shuffled, however many tasks there are.  To find the ranges
+    Spark reads the rows once more than to deal them, so they are packed and stored before.
     """
     keys = [*SERIES, *part]
-    tasks = max(meas.sparkSession.sparkContext.defaultParallelism, -(-meas.count() // ROWS_PER_TASK))
-    series = packed_series(valid_rows(meas).select(*keys, "year", "ring_width_mm"), keys).repartitionByRange(tasks, *keys)
+    packed = materialize(packed_series(valid_rows(meas).select(*keys, "year", "ring_width_mm"), keys))
+    held = packed.agg(F.sum(F.size("year"))).first()[0] or 0
+    tasks = max(meas.sparkSession.sparkContext.defaultParallelism, -(-held // ROWS_PER_TASK))
+    series = packed.repartitionByRange(tasks, *keys)
     yearly = (series.select(*keys, F.inline(F.arrays_zip("year", "ring_width_mm"))).distinct()
               .groupBy(*keys, "year").agg(F.avg("ring_width_mm").alias("width")))
     fitted = yearly.groupBy(*keys).agg(
