@@ -137,3 +137,16 @@ def test_measurements_are_read_once(spark):
     meas = spark.createDataFrame(rows, WIDTHS).withColumn("ring_width_mm", F.udf(width, "double").asNondeterministic()("ring_width_mm"))
     assert chronology.chronology_signal(meas).collect()
     assert reads.value == len(rows)
+
+
+def test_signal_gathers_years_before_it_forms_windows(spark):
+    rows = made_up_widths()
+    first = [r for r in rows if r[2] == "t0"]
+    rows += [(*r[:2], None, *r[3:]) for r in first] + [(*r[:2], "gap", *r[3:]) for r in first if r[3] != 1930]
+    signal = chronology.chronology_signal(spark.createDataFrame(rows, WIDTHS))
+    found = {r["window_start"]: r for r in signal.collect()}
+    assert {k: r["n_series"] for k, r in found.items()} == {1900: 2, 1925: 7} and abs(found[1900]["rbar"] - 1) < 1e-9
+    # Windows overlap: what is copied into them has to be gathered, not one row for each year.
+    steps = [line for line in plan_of(signal).splitlines() if "Generate " in line or "Aggregate(" in line]
+    copied = next(i for i, line in enumerate(steps) if "Generate explode(" in line)
+    assert "Aggregate(" in steps[copied + 1]

chronology_signal: gather years in blocks before forming windows

Symptom: the signal of site chronologies used much CPU time for each GB.
Evidence: windows overlap, so every year of every series was copied into two windows, and all copies were then grouped by the series' three names.
Fix: years are grouped once, in blocks of 25. Only full blocks are copied into windows, and a window's mean and spread come from its blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1631 -> 1232 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.29 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 571 -> 453 MB; at 6 GB of input CPU 6979 -> 5520 s, shuffle 5.68 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.72 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 571 -> 504 MB; with hot keys, at 1 GB of input CPU 1462 -> 1216 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.32 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 873 -> 705 MB.

@@ -103,22 +103,28 @@ def chronology_signal(meas: DataFrame) -> DataFrame:
 
     ``rbar`` is the mean correlation of all pairs of series that have every year of
     the window.  No pair is formed: the squares of the yearly sums of
-    standardised indices hold all products of two series.  ``eps`` is the part of the
+    standardised indices hold all products of two series.  Windows overlap, so years are gathered
+    in blocks of ``SIGNAL_STEP`` first, and only full blocks are put into windows.  ``eps`` is the part of the
     chronology's variance that the trees share, NULL where ``rbar`` isn't positive.
     """
-    last = F.floor(F.col("year") / SIGNAL_STEP).cast("int") * SIGNAL_STEP
-    starts = F.explode(F.array(*[last - SIGNAL_STEP * i for i in range(SIGNAL_YEARS // SIGNAL_STEP)])).alias("window_start")
-    indices = ring_indices(meas).where("varies").select(*SERIES, "year", "ring_index", starts)
-    whole = indices.groupBy(*SERIES, "window_start").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("ring_index").alias("mean"), F.stddev_pop("ring_index").alias("spread"),
-        F.collect_list(F.struct("year", "ring_index")).alias("years")).where((F.col("n") == SIGNAL_YEARS) & (F.col("spread") > 0))
+    block = (F.floor(F.col("year") / SIGNAL_STEP).cast("int") * SIGNAL_STEP).alias("block")
+    blocks = ring_indices(meas).where("varies").groupBy(*SERIES, block).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("ring_index").alias("mean"), F.var_pop("ring_index").alias("variance"),
+        F.min("ring_index").alias("low"), F.max("ring_index").alias("high"),
+        F.collect_list(F.struct("year", "ring_index")).alias("years")).where(F.col("n") == SIGNAL_STEP)
+    per_window = SIGNAL_YEARS // SIGNAL_STEP
+    starts = F.explode(F.array(*[F.col("block") - SIGNAL_STEP * i for i in range(per_window)])).alias("window_start")
+    whole = blocks.select("*", starts).groupBy(*SERIES, "window_start").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("mean").alias("mean"), F.sqrt(F.avg("variance") + F.var_pop("mean")).alias("spread"),
+        (F.min("low") < F.max("high")).alias("varies"), F.flatten(F.collect_list("years")).alias("years")).where(
+        (F.col("n") == per_window) & F.col("varies") & (F.col("spread") > 0))
     standard = whole.select("site_code", "window_start", "mean", "spread", F.inline("years")).groupBy(
         "site_code", "window_start", "year").agg(F.sum((F.col("ring_index") - F.col("mean")) / F.col("spread")).alias("z"),
                                                 F.count(F.lit(1)).alias("n"))
-    per_window = standard.groupBy("site_code", "window_start").agg(
+    agreement = standard.groupBy("site_code", "window_start").agg(
         F.first("n").alias("n_series"), (F.sum(F.col("z") * F.col("z")) / SIGNAL_YEARS).alias("squares")).where("n_series >= 2")
     n, rbar = F.col("n_series"), F.col("rbar")
-    return per_window.select("site_code", "window_start", "n_series", ((F.col("squares") - n) / (n * (n - 1))).alias("rbar")).select(
+    return agreement.select("site_code", "window_start", "n_series", ((F.col("squares") - n) / (n * (n - 1))).alias("rbar")).select(
         "*", F.when(rbar > 0, n * rbar / (1 + (n - 1) * rbar)).alias("eps"))
 
 
